@@ -13,6 +13,7 @@ run skips committed sources and loads the rest again from scratch.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,8 @@ from gearhouse.sources.extracts import (
     SOURCE_NAMES,
     TEXT_LIMITS,
     Extracts,
+    conform_schema,
+    read_csv_source,
 )
 
 # Date columns parsed without failing the source: bad text becomes NULL.
@@ -133,27 +136,52 @@ def load_bronze(spark: SparkSession, extracts: Extracts, target: str) -> list[Lo
     Committed sources are not written again, so rerunning a completed load changes nothing.
     A source that fails is reported with its error and the next one still loads.
     """
+    frames = extracts.by_source()
+    return load_sources(spark, {name: (lambda df=df: df) for name, df in frames.items()}, target)
+
+
+def load_sources(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]],
+                 target: str) -> list[LoadStatus]:
+    """``load_bronze`` over sources given as functions that build each raw DataFrame, so that
+    a source whose file cannot even be read or bound is reported like any other failure."""
     log = CommitLog(spark, target)
     done = log.committed()
     statuses = []
-    for name, df in extracts.by_source().items():
+    for name, build in sources.items():
         if name in done:
             location, rows = done[name]
             statuses.append(LoadStatus(name, "loaded", rows, location))
             continue
         try:
-            location, rows = log.write(name, guarded_extract(name, df))
-        except Exception as exc:  # a bad value fails this source only
+            location, rows = log.write(name, guarded_extract(name, build()))
+        except Exception as exc:  # a bad file or value fails this source only
             statuses.append(LoadStatus(name, "failed", 0, None, str(exc).splitlines()[0][:500]))
             continue
         statuses.append(LoadStatus(name, "loaded", rows, location))
     return statuses
 
 
+def ingest_csv_sources(spark: SparkSession, manifest: Mapping[str, str],
+                       target: str) -> list[LoadStatus]:
+    """Load CSV extracts, given as source name -> path, into bronze under ``target``."""
+    return load_sources(
+        spark,
+        {name: (lambda n=name, p=path: conform_schema(read_csv_source(spark, p), n))
+         for name, path in manifest.items()},
+        target,
+    )
+
+
 def status_frame(spark: SparkSession, statuses: list[LoadStatus]) -> DataFrame:
     return spark.createDataFrame([(s.source, s.status, s.rows) for s in statuses], STATUS_SCHEMA)
 
 
+def scan_table(spark: SparkSession, location: str, columns=None) -> DataFrame:
+    """Read a stored layer table, whole or only ``columns`` (pruned at the scan)."""
+    df = spark.read.parquet(location)
+    return df.select(*columns) if columns else df
+
+
 def read_bronze(spark: SparkSession, target: str) -> Extracts:
     """The committed bronze tables under ``target``."""
     done = CommitLog(spark, target).committed()

@@ -100,3 +100,21 @@ def test_refresh_writes_every_layer_or_stops_after_bronze(spark, raw, scratch):
     broken = W.Extracts.from_sources({**raw.by_source(), CUSTOMERS: bad})
     partial = W.refresh_warehouse(spark, broken, target(scratch, "refresh-bad")).collect()
     assert {r.layer for r in partial} == {"bronze"} and len(partial) == 5
+
+
+def test_csv_manifest_reports_a_bad_file_and_loads_the_rest(spark, scratch):
+    folder = target(scratch, "csv-manifest")
+    os.makedirs(folder)
+    good = os.path.join(folder, "PX_CAT_G1V2.csv")
+    with open(good, "w", newline="") as f:
+        f.write("ID,CAT,SUBCAT,MAINTENANCE\r\nCP_TN,Camping,Tents,Yes\r\nCP_SB,Camping,Bags,No\r\n")
+    bad = os.path.join(folder, "LOC_A101.csv")
+    with open(bad, "w", newline="") as f:
+        f.write("CID,CNTRY_TYPO\r\nAC-1,US\r\n")
+    where = target(scratch, "csv-bronze")
+    statuses = {s.source: s for s in B.ingest_csv_sources(
+        spark, {"erp_loc_a101": bad, "erp_px_cat_g1v2": good}, where)}
+    assert statuses["erp_loc_a101"].status == "failed"
+    assert (statuses["erp_px_cat_g1v2"].status, statuses["erp_px_cat_g1v2"].rows) == ("loaded", 2)
+    stored = B.scan_table(spark, statuses["erp_px_cat_g1v2"].location, ["id"])
+    assert sorted(r.id for r in stored.collect()) == ["CP_SB", "CP_TN"]
