@@ -20,30 +20,47 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _iso_text_to_date(year: Column, month: Column, day: Column) -> Column:
+    """Assemble ``yyyy-MM-dd`` from parts and cast it; an impossible day gives NULL.
+
+    Spark's own date cast is several times faster than pattern-based parsing, and the shape
+    checks in front of it make it accept exactly the formats named here.
+    """
+    return F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")).try_cast("date")
+
+
 def parse_day_month_year(c: Column | str) -> Column:
     """``d-M-yyyy`` text (one- or two-digit day and month) to a date; anything else NULL."""
     c = _col(c)
-    return F.when(c.rlike(DAY_MONTH_YEAR), F.try_to_date(c, "d-M-yyyy"))
+    parts = F.split(c, "-")
+    return F.when(
+        c.rlike(DAY_MONTH_YEAR),
+        _iso_text_to_date(parts.getItem(2), parts.getItem(1), parts.getItem(0)),
+    )
+
+
+def _compact_to_date(text: Column) -> Column:
+    return _iso_text_to_date(F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
 
 
 def parse_compact_or_iso(c: Column | str) -> Column:
     """``yyyyMMdd`` or ``yyyy-MM-dd`` text to a date; anything else NULL."""
     c = _col(c)
-    return F.when(c.rlike(COMPACT_DATE), F.try_to_date(c, "yyyyMMdd")).when(
-        c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd")
+    return F.when(c.rlike(COMPACT_DATE), _compact_to_date(c)).when(
+        c.rlike(ISO_DATE), c.try_cast("date")
     )
 
 
 def parse_iso(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text to a date; anything else NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE), c.try_cast("date"))
 
 
 def date_code_to_date(c: Column | str) -> Column:
     """An integer ``yyyyMMdd`` code to a date; other lengths and impossible days NULL."""
     text = _col(c).cast("string")
-    return F.when(text.rlike(COMPACT_DATE), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(text.rlike(COMPACT_DATE), _compact_to_date(text))
 
 
 def date_literal(day: _dt.date | str) -> Column:

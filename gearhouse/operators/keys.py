@@ -5,8 +5,10 @@ range-partitioned on the full sort order and sorted within each partition; each
 inside its partition is read from ``monotonically_increasing_id`` (partition index in the high
 bits, position in the low bits), and the row counts of the preceding partitions are added. The
 staged rows are checkpointed first, so the sampled range bounds, positions and counts all describe
-the same materialised partitioning. The per-partition counts are one row per partition, so
-broadcasting them is bounded by the partition count, not by the data.
+the same materialised partitioning. They are staged as Parquet in the shared checkpoint folder
+rather than as an RDD checkpoint, so later scans read only the columns a join needs and Spark
+knows the staged size when it picks a join strategy. The per-partition counts are one row per
+partition, so broadcasting them is bounded by the partition count, not by the data.
 
 A row-id tie-breaker is appended to the sort order: identical rows may then fall in different
 range partitions, so a value repeated on a large share of the rows cannot pile into one task.
@@ -15,6 +17,7 @@ Identical rows are interchangeable, so which of them gets which number does not
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -29,17 +32,18 @@ def number_rows(df: DataFrame, order_by: Sequence[str], key: str,
                 partitions: int | None = None) -> DataFrame:
     """Prepend ``key`` = 1..N following ``order_by`` ascending, NULLs first."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    staging = f"{ensure_checkpoint_dir(spark).rstrip('/')}/gearhouse-keys/{uuid.uuid4().hex}"
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    staged = (
+    (
         df.withColumn("__tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *order, F.col("__tie"))
         .sortWithinPartitions(*order, F.col("__tie"))
         .withColumn("__pos", F.monotonically_increasing_id())
         .drop("__tie")
-        .checkpoint(eager=True)
+        .write.parquet(staging)
     )
+    staged = spark.read.parquet(staging)
     staged = staged.withColumn("__part", F.shiftright("__pos", _POSITION_BITS)).withColumn(
         "__local", F.col("__pos") - F.shiftleft("__part", _POSITION_BITS)
     )
