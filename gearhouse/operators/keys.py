@@ -1,18 +1,26 @@
 """Dense surrogate keys 1..N in a total order, computed in parallel.
 
-A global ``row_number()`` would pull every row into one task. Instead the rows are
-range-partitioned on the full sort order and sorted within each partition; each row's position
-inside its partition is read from ``monotonically_increasing_id`` (partition index in the high
-bits, position in the low bits), and the row counts of the preceding partitions are added. The
-staged rows are checkpointed first, so the sampled range bounds, positions and counts all describe
-the same materialised partitioning. They are staged as Parquet in the shared checkpoint folder
-rather than as an RDD checkpoint, so later scans read only the columns a join needs and Spark
-knows the staged size when it picks a join strategy. The per-partition counts are one row per
-partition, so broadcasting them is bounded by the partition count, not by the data.
-
-A row-id tie-breaker is appended to the sort order: identical rows may then fall in different
-range partitions, so a value repeated on a large share of the rows cannot pile into one task.
-Identical rows are interchangeable, so which of them gets which number does not matter.
+A global ``row_number()`` would pull every row into one task. Instead:
+
+1. Identical rows are collapsed into one row with a copy count. This is an ordinary aggregation,
+   combined map-side, so a group of copies holding a large share of the rows moves one row per
+   task, and every remaining row is distinct.
+2. The distinct rows are range-partitioned on the full sort order and sorted within each
+   partition. Because the rows are distinct, the sort is total: every row's position, read from
+   ``monotonically_increasing_id`` (partition index in the high bits, position in the low bits),
+   is the same however often a task is retried.
+3. The staged rows are written once, as Parquet in the shared checkpoint folder, so the sampled
+   range bounds, the positions and the counts all describe the same materialised rows. Parquet
+   rather than an RDD checkpoint lets later scans read only the columns a join needs and tells
+   Spark the staged size when it picks a join strategy.
+4. A running sum of copy counts inside each range partition, plus the totals of the preceding
+   partitions, gives each distinct row its first key. The totals are one number per partition,
+   bounded by the partition count rather than by the data, and are broadcast.
+5. Rows with copies get consecutive keys. Large copy groups are cut into chunks of at most
+   ``chunk_rows`` keys that are spread over the cluster before being expanded, so no task emits
+   more than one chunk of a group.
+
+Identical rows are interchangeable, so which copy gets which number does not matter.
 """
 
 from __future__ import annotations
@@ -26,33 +34,60 @@ from pyspark.sql import functions as F
 from gearhouse.session import ensure_checkpoint_dir
 
 _POSITION_BITS = 33
+CHUNK_ROWS = 1_000_000
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], key: str,
-                partitions: int | None = None) -> DataFrame:
-    """Prepend ``key`` = 1..N following ``order_by`` ascending, NULLs first."""
+                partitions: int | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Prepend ``key`` = 1..N following ``order_by`` (then the other columns) ascending, NULLs
+    first."""
     spark = df.sparkSession
     staging = f"{ensure_checkpoint_dir(spark).rstrip('/')}/gearhouse-keys/{uuid.uuid4().hex}"
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_first() for c in order_by]
+    columns = list(df.columns)
+    full_order = list(order_by) + [c for c in columns if c not in order_by]
+    order = [F.col(c).asc_nulls_first() for c in full_order]
+
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
     (
-        df.withColumn("__tie", F.monotonically_increasing_id())
-        .repartitionByRange(n, *order, F.col("__tie"))
-        .sortWithinPartitions(*order, F.col("__tie"))
+        copies.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("__pos", F.monotonically_increasing_id())
-        .drop("__tie")
         .write.parquet(staging)
     )
-    staged = spark.read.parquet(staging)
-    staged = staged.withColumn("__part", F.shiftright("__pos", _POSITION_BITS)).withColumn(
-        "__local", F.col("__pos") - F.shiftleft("__part", _POSITION_BITS)
+    staged = spark.read.parquet(staging).withColumn(
+        "__part", F.shiftright("__pos", _POSITION_BITS)
+    )
+
+    totals = sorted(
+        (r["__part"], r["__rows"])
+        for r in staged.groupBy("__part").agg(F.sum("__copies").alias("__rows")).collect()
     )
-    sizes = staged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
-    offsets = sizes.select(
-        "__part",
-        (F.sum("__rows").over(Window.orderBy("__part")) - F.col("__rows")).alias("__offset"),
+    offsets, running = [], 0
+    for part, rows in totals:
+        offsets.append((part, running))
+        running += rows
+    offset_table = spark.createDataFrame(offsets or [(0, 0)], "__part long, __offset long")
+
+    before = Window.partitionBy("__part").orderBy("__pos").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    first = (
+        staged.withColumn("__before", F.coalesce(F.sum("__copies").over(before), F.lit(0)))
+        .join(F.broadcast(offset_table), "__part")
+        .withColumn("__first", F.col("__offset") + F.col("__before") + 1)
+    )
+
+    singles = first.filter(F.col("__copies") == 1).select(
+        F.col("__first").alias(key), *columns
     )
-    numbered = staged.join(F.broadcast(offsets), "__part")
-    return numbered.select(
-        (F.col("__offset") + F.col("__local") + 1).cast("long").alias(key), *df.columns
+    chunks = first.filter(F.col("__copies") > 1).withColumn(
+        "__chunk",
+        F.explode(F.sequence(F.lit(0).cast("long"),
+                             F.floor((F.col("__copies") - 1) / chunk_rows).cast("long"))),
     )
+    spread = chunks.repartition(n, "__first", "__chunk")
+    low = F.col("__first") + F.col("__chunk") * chunk_rows
+    high = F.least(low + chunk_rows, F.col("__first") + F.col("__copies")) - 1
+    expanded = spread.select(F.explode(F.sequence(low, high)).alias(key), *columns)
+    return singles.unionByName(expanded)

@@ -47,7 +47,7 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_key_numbering_never_sorts_all_rows_in_one_task(spark, data_dir):
     wh = Warehouse.from_parquet(spark, os.path.join(data_dir, "sf0.001"))
     lines = plan_text(wh.dim_customers).splitlines()
-    # The only single-partition exchange carries one count per range partition.
+    # A single-partition exchange may only carry one count per range partition.
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "HashAggregate(keys=[__part" in lines[i + 1]

@@ -112,3 +112,14 @@ def test_revenue_bands(spark):
         (None, 2, -1), ("High Performers", 1, 3001), ("Low Performers", 2, 1500),
         ("Mid Performers", 3, 6101),
     ])
+
+
+def test_large_copy_groups_are_numbered_in_chunks(spark):
+    # One row repeated 50 times, next to distinct rows, with tiny chunks to force splitting.
+    base = spark.range(0, 80).select(
+        F.when(F.col("id") < 50, F.lit(1)).otherwise(F.col("id")).cast("long").alias("a")
+    )
+    numbered = number_rows(base, ["a"], "k", partitions=3, chunk_rows=7)
+    got = [(r.k, r.a) for r in numbered.orderBy("k").collect()]
+    assert [k for k, _ in got] == list(range(1, 81))
+    assert [a for _, a in got] == [1] * 50 + list(range(50, 80))
