@@ -77,3 +77,11 @@ def completed_years(start: Column | str, end: Column | str) -> Column:
 
 def _month_day(d: Column) -> Column:
     return F.month(d) * 100 + F.dayofmonth(d)
+
+
+def completed_months(start: Column | str, end: Column | str) -> Column:
+    """Whole months from ``start`` to ``end``: the month difference, less one when the end's day
+    of month comes before the start's."""
+    start, end = _col(start), _col(end)
+    months = (F.year(end) * 12 + F.month(end)) - (F.year(start) * 12 + F.month(start))
+    return (months - F.when(F.dayofmonth(end) < F.dayofmonth(start), 1).otherwise(0)).cast("int")

@@ -4,21 +4,21 @@ A global ``row_number()`` would pull every row into one task. Instead:
 
 1. Identical rows are collapsed into one row with a copy count. This is an ordinary aggregation,
    combined map-side, so a group of copies holding a large share of the rows moves one row per
-   task, and every remaining row is distinct.
-2. The distinct rows are range-partitioned on the full sort order and sorted within each
-   partition. Because the rows are distinct, the sort is total: every row's position, read from
+   task.
+2. Each copy gets a copy index, so every row becomes distinct. Large copy groups are cut into
+   chunks of at most ``chunk_rows`` that are spread over the cluster before being expanded, so no
+   task emits more than one chunk of a group.
+3. The rows are range-partitioned on the full sort order plus the copy index and sorted within
+   each partition. The sort is total, so every row's position, read from
    ``monotonically_increasing_id`` (partition index in the high bits, position in the low bits),
-   is the same however often a task is retried.
-3. The staged rows are written once, as Parquet in the shared checkpoint folder, so the sampled
+   is the same however often a task is retried, and a group of copies can span partitions.
+4. The staged rows are written once, as Parquet in the shared checkpoint folder, so the sampled
    range bounds, the positions and the counts all describe the same materialised rows. Parquet
    rather than an RDD checkpoint lets later scans read only the columns a join needs and tells
    Spark the staged size when it picks a join strategy.
-4. A running sum of copy counts inside each range partition, plus the totals of the preceding
-   partitions, gives each distinct row its first key. The totals are one number per partition,
-   bounded by the partition count rather than by the data, and are broadcast.
-5. Rows with copies get consecutive keys. Large copy groups are cut into chunks of at most
-   ``chunk_rows`` keys that are spread over the cluster before being expanded, so no task emits
-   more than one chunk of a group.
+5. The row count of each partition (one number per partition, bounded by the partition count
+   rather than by the data) is fetched once and turned into offsets, which are broadcast; a key
+   is its partition's offset plus its position inside the partition.
 
 Identical rows are interchangeable, so which copy gets which number does not matter.
 """
@@ -28,7 +28,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearhouse.session import ensure_checkpoint_dir
@@ -37,6 +37,25 @@ _POSITION_BITS = 33
 CHUNK_ROWS = 1_000_000
 
 
+def distinct_copies(df: DataFrame, partitions: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """``df`` with a ``__copy`` index (0, 1, ...) that tells identical rows apart."""
+    columns = list(df.columns)
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    singles = copies.filter(F.col("__copies") == 1).select(
+        *columns, F.lit(0).cast("long").alias("__copy")
+    )
+    chunks = copies.filter(F.col("__copies") > 1).withColumn(
+        "__chunk",
+        F.explode(F.sequence(F.lit(0).cast("long"),
+                             F.floor((F.col("__copies") - 1) / chunk_rows).cast("long"))),
+    )
+    spread = chunks.repartition(partitions, *columns, "__chunk")
+    low = F.col("__chunk") * chunk_rows
+    high = F.least(low + chunk_rows, F.col("__copies")) - 1
+    expanded = spread.select(*columns, F.explode(F.sequence(low, high)).alias("__copy"))
+    return singles.unionByName(expanded)
+
+
 def number_rows(df: DataFrame, order_by: Sequence[str], key: str,
                 partitions: int | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Prepend ``key`` = 1..N following ``order_by`` (then the other columns) ascending, NULLs
@@ -46,48 +65,28 @@ def number_rows(df: DataFrame, order_by: Sequence[str], key: str,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = list(df.columns)
     full_order = list(order_by) + [c for c in columns if c not in order_by]
-    order = [F.col(c).asc_nulls_first() for c in full_order]
-
-    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    order = [F.col(c).asc_nulls_first() for c in full_order] + [F.col("__copy")]
     (
-        copies.repartitionByRange(n, *order)
+        distinct_copies(df, n, chunk_rows)
+        .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("__pos", F.monotonically_increasing_id())
+        .drop("__copy")
         .write.parquet(staging)
     )
     staged = spark.read.parquet(staging).withColumn(
         "__part", F.shiftright("__pos", _POSITION_BITS)
     )
-
-    totals = sorted(
+    sizes = sorted(
         (r["__part"], r["__rows"])
-        for r in staged.groupBy("__part").agg(F.sum("__copies").alias("__rows")).collect()
+        for r in staged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows")).collect()
     )
     offsets, running = [], 0
-    for part, rows in totals:
+    for part, rows in sizes:
         offsets.append((part, running))
         running += rows
     offset_table = spark.createDataFrame(offsets or [(0, 0)], "__part long, __offset long")
-
-    before = Window.partitionBy("__part").orderBy("__pos").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    first = (
-        staged.withColumn("__before", F.coalesce(F.sum("__copies").over(before), F.lit(0)))
-        .join(F.broadcast(offset_table), "__part")
-        .withColumn("__first", F.col("__offset") + F.col("__before") + 1)
-    )
-
-    singles = first.filter(F.col("__copies") == 1).select(
-        F.col("__first").alias(key), *columns
+    local = F.col("__pos") - F.shiftleft("__part", _POSITION_BITS)
+    return staged.join(F.broadcast(offset_table), "__part").select(
+        (F.col("__offset") + local + 1).cast("long").alias(key), *columns
     )
-    chunks = first.filter(F.col("__copies") > 1).withColumn(
-        "__chunk",
-        F.explode(F.sequence(F.lit(0).cast("long"),
-                             F.floor((F.col("__copies") - 1) / chunk_rows).cast("long"))),
-    )
-    spread = chunks.repartition(n, "__first", "__chunk")
-    low = F.col("__first") + F.col("__chunk") * chunk_rows
-    high = F.least(low + chunk_rows, F.col("__first") + F.col("__copies")) - 1
-    expanded = spread.select(F.explode(F.sequence(low, high)).alias(key), *columns)
-    return singles.unionByName(expanded)

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearhouse.functions.dates import completed_years, date_literal
+from gearhouse.functions.dates import completed_months, completed_years, date_literal
 from gearhouse.functions.numbers import rounded_ratio
 from gearhouse.session import DEFAULT_AS_OF
 
@@ -125,3 +125,44 @@ def revenue_group_summary(fact: DataFrame) -> DataFrame:
     return banded.groupBy("revenue_groups").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast("long").alias("revenue")
     )
+
+
+def product_performance(fact: DataFrame, dim_p: DataFrame, as_of: _dt.date = DEFAULT_AS_OF):
+    """Per current product: its sales, orders, customers and units, first and last order date,
+    months between them, months since the last order and the average revenue per order.
+
+    Only dated lines matched to a product count. The lines are aggregated per product key
+    before the product details are joined, so a best-selling product costs one row per task.
+    """
+    per_key = (
+        fact.filter(F.col("order_date").isNotNull() & F.col("product_key").isNotNull())
+        .groupBy("product_key")
+        .agg(
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            F.count_distinct("order_number").alias("total_orders"),
+            F.count_distinct("customer_key").alias("total_customers"),
+            F.sum("quantity").cast("long").alias("total_quantity"),
+            F.sum("sales_amount").cast("long").alias("total_sales"),
+        )
+    )
+    details = dim_p.select(
+        "product_key", "product_name", "product_category", "product_subcategory", "product_cost"
+    )
+    joined = per_key.join(details, "product_key", "left")
+    return joined.select(
+        "product_key",
+        "product_name",
+        "product_category",
+        "product_subcategory",
+        "product_cost",
+        "first_order_date",
+        "last_order_date",
+        completed_months("first_order_date", "last_order_date").alias("lifespan_months"),
+        completed_months("last_order_date", date_literal(as_of)).alias("recency_months"),
+        "total_orders",
+        "total_customers",
+        "total_quantity",
+        "total_sales",
+        rounded_ratio(F.col("total_sales"), F.col("total_orders"), 4).alias("avg_order_revenue"),
+    )

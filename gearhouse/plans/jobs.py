@@ -295,6 +295,11 @@ def product_report(spark, source_dir):
     return spark.read.parquet(location)
 
 
+def product_performance(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return reports.product_performance(wh.fact, wh.dim_products, wh.as_of)
+
+
 def customers_by_age_group(spark, source_dir):
     return reports.customers_by_age_group(_wh(spark, source_dir).customer_report)
 
