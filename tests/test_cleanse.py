@@ -65,6 +65,7 @@ def test_order_date_steps(spark):
 
 
 def test_customer_codes(spark):
+    # Made-up customers, padded and coded the way the CRM sends them.
     df = spark.createDataFrame(
         [(1, " Ann ", "Lee ", "S", "F"), (2, None, "\tTab", "m", "m"), (3, "Bo", None, "X", "X"),
          (4, "Cy", "Do", None, None)],

@@ -69,6 +69,7 @@ def test_restart_after_partial_write_loads_each_source_once(spark, raw, scratch)
 def test_csv_extract_binds_columns_by_name(spark, scratch):
     folder = target(scratch, "csv")
     os.makedirs(folder)
+    # A made-up customer extract: header in mixed case, a padded name, an empty id.
     path = os.path.join(folder, "cust_info.csv")
     with open(path, "w", newline="") as f:
         f.write("CUST_KEY,cust_id,cust_firstname\r\nAC1,5, Ann \r\nAC2,,Bo\r\n")
@@ -105,6 +106,7 @@ def test_refresh_writes_every_layer_or_stops_after_bronze(spark, raw, scratch):
 def test_csv_manifest_reports_a_bad_file_and_loads_the_rest(spark, scratch):
     folder = target(scratch, "csv-manifest")
     os.makedirs(folder)
+    # Made-up extracts: a valid category lookup and a location file with a wrong header.
     good = os.path.join(folder, "PX_CAT_G1V2.csv")
     with open(good, "w", newline="") as f:
         f.write("ID,CAT,SUBCAT,MAINTENANCE\r\nCP_TN,Camping,Tents,Yes\r\nCP_SB,Camping,Bags,No\r\n")

@@ -72,6 +72,7 @@ def test_previous_year_is_previous_year_with_sales(spark):
 
 def test_age_bands_and_average_order_value(spark):
     as_of = D(2025, 1, 1)
+    # Made-up customers and birth dates on both sides of each band edge.
     births = [D(2005, 6, 1), D(2004, 12, 31), D(1975, 1, 2), D(1975, 1, 1), None]
     dim_c = spark.createDataFrame(
         [(i + 1, f"AC{i}", "Ann", "Lee" if i else None, b) for i, b in enumerate(births)],
