@@ -37,7 +37,8 @@ _POSITION_BITS = 33
 CHUNK_ROWS = 1_000_000
 
 
-def distinct_copies(df: DataFrame, partitions: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def distinct_copies(df: DataFrame, partitions: int | None = None,
+                    chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """``df`` with a ``__copy`` index (0, 1, ...) that tells identical rows apart."""
     columns = list(df.columns)
     copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
@@ -49,7 +50,8 @@ def distinct_copies(df: DataFrame, partitions: int, chunk_rows: int = CHUNK_ROWS
         F.explode(F.sequence(F.lit(0).cast("long"),
                              F.floor((F.col("__copies") - 1) / chunk_rows).cast("long"))),
     )
-    spread = chunks.repartition(partitions, *columns, "__chunk")
+    by = [*columns, "__chunk"]
+    spread = chunks.repartition(partitions, *by) if partitions else chunks.repartition(*by)
     low = F.col("__chunk") * chunk_rows
     high = F.least(low + chunk_rows, F.col("__copies")) - 1
     expanded = spread.select(*columns, F.explode(F.sequence(low, high)).alias("__copy"))
@@ -59,17 +61,21 @@ def distinct_copies(df: DataFrame, partitions: int, chunk_rows: int = CHUNK_ROWS
 def number_rows(df: DataFrame, order_by: Sequence[str], key: str,
                 partitions: int | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Prepend ``key`` = 1..N following ``order_by`` (then the other columns) ascending, NULLs
-    first."""
+    first. ``partitions`` fixes the number of range partitions; by default adaptive execution
+    picks it from the data size, so a small dimension is not cut into thousands of files."""
     spark = df.sparkSession
     staging = f"{ensure_checkpoint_dir(spark).rstrip('/')}/gearhouse-keys/{uuid.uuid4().hex}"
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = list(df.columns)
     full_order = list(order_by) + [c for c in columns if c not in order_by]
     order = [F.col(c).asc_nulls_first() for c in full_order] + [F.col("__copy")]
+    rows = distinct_copies(df, partitions, chunk_rows)
+    # Without an explicit count, adaptive execution sizes the range partitions; it only merges
+    # neighbouring ranges, so partition order still follows the sort order.
+    ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(
+        *order
+    )
     (
-        distinct_copies(df, n, chunk_rows)
-        .repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("__pos", F.monotonically_increasing_id())
         .drop("__copy")
         .write.parquet(staging)
