@@ -17,8 +17,10 @@ A global ``row_number()`` would pull every row into one task. Instead:
    rather than an RDD checkpoint lets later scans read only the columns a join needs and tells
    Spark the staged size when it picks a join strategy.
 5. The row count of each partition (one number per partition, bounded by the partition count
-   rather than by the data) is fetched once and turned into offsets, which are broadcast; a key
-   is its partition's offset plus its position inside the partition.
+   rather than by the data) is fetched once and turned into offsets, written into the plan as a
+   small literal map; a key is its partition's offset plus its position inside the partition.
+   Being a plain projection of the staged scan, the numbered dimension keeps the scan's size
+   estimate, so Spark can broadcast a small dimension into the fact's joins.
 
 Identical rows are interchangeable, so which copy gets which number does not matter.
 """
@@ -89,10 +91,9 @@ def number_rows(df: DataFrame, order_by: Sequence[str], key: str,
     )
     offsets, running = [], 0
     for part, rows in sizes:
-        offsets.append((part, running))
+        offsets.extend((F.lit(part), F.lit(running)))
         running += rows
-    offset_table = spark.createDataFrame(offsets or [(0, 0)], "__part long, __offset long")
+    offset_of = F.create_map(*offsets) if offsets else F.create_map().cast("map<bigint,bigint>")
     local = F.col("__pos") - F.shiftleft("__part", _POSITION_BITS)
-    return staged.join(F.broadcast(offset_table), "__part").select(
-        (F.col("__offset") + local + 1).cast("long").alias(key), *columns
-    )
+    first = F.try_element_at(offset_of, F.col("__part"))
+    return staged.select((first + local + 1).cast("long").alias(key), *columns)

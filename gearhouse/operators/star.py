@@ -4,10 +4,10 @@ Dimension rows get dense surrogate keys. The fact looks both keys up with left j
 without a match keeps NULL keys and a sale matching several dimension rows is repeated once per
 match, as the source's joins do.
 
-Join strategy: the category lookup is a fixed-size table and is broadcast behind a row-count
-check. The other joins are plain equi-joins; Spark broadcasts a side only when its measured
-size is under the broadcast threshold and otherwise sort-merges, and adaptive execution splits
-the partitions of hot keys (the house account, the best-selling product) across tasks.
+Join strategy: the joins are plain equi-joins. Spark broadcasts a side only when its size, known
+from the Parquet files it is read from (the category lookup, the staged dimensions), is under
+the broadcast threshold, and otherwise sort-merges; adaptive execution then splits the
+partitions of hot keys (the house account, the best-selling product) across tasks.
 """
 
 from __future__ import annotations
@@ -30,15 +30,6 @@ FACT_COLUMNS = (
     "due_date", "sales_amount", "quantity", "unit_price",
 )
 
-# Largest lookup table that is broadcast to every task without further thought.
-LOOKUP_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the table really is small."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame):
     """Customers left-joined to demographics and locations on the customer number."""
     demo = demographics.select(F.col("cid").alias("__demo_cid"), F.col("bdate"))
@@ -67,11 +58,7 @@ def dimension_customers(customers: DataFrame, demographics: DataFrame, locations
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (no rebuilt end date) with their category."""
     current = products.filter(F.col("new_enddate").isNull())
-    lookup = broadcast_if_small(
-        categories.select(
-            F.col("id").alias("__cat_id"), "cat", "subcat", "maintenance"
-        )
-    )
+    lookup = categories.select(F.col("id").alias("__cat_id"), "cat", "subcat", "maintenance")
     joined = current.join(lookup, current.cat_id == lookup.__cat_id, "left")
     return joined.select(
         F.col("prd_id").alias("product_id"),
