@@ -6,9 +6,10 @@ lists?) in three steps:
 
 1. Texts with the same shingles become one node. The shingles that repeat most are counted over
    all texts; they come last in the order below.
-2. In any fixed order of shingles, two linked texts share one among the first quarter of either
-   set. Inverted lists of only these shingles tell which nodes may be linked at all, and
-   their components form blocks. Nearly all texts drop out here.
+2. A text misses at most a quarter of its shingles in a text it links with. So of the first three
+   eighths, in any fixed order, that text has at least an eighth. Inverted lists of only these first
+   shingles tell which nodes share enough with others to be linked at all; those with a list in
+   common form blocks. Nearly all texts drop out here.
 3. Whole blocks are searched: short inverted lists are merged by counting, long ones are only
    probed by binary search for texts that can still reach T (DivideSkip). Small blocks share a
    task; a large one is cut into chunks, and each pair of chunks is a task of its own. Pairs
@@ -33,6 +34,11 @@ from gearhouse.llm.wordhash import blocks, mix, shingles
 
 #: Shingles that are ordered by how often they repeat; the order of the others is by hash alone.
 ORDERED_SHINGLES = 1 << 17
+#: One in so many of a text's shingles is looked at beyond those that a linked text may miss. More
+#: of them cost more to shuffle and rule out more texts.
+SPARE = 8
+#: Rounds in which texts that share too little are taken off the lists.
+SIEVES = 3
 #: Inverted-list entries, and shingles of texts, that one task holds at a time.
 LIST_ENTRIES = 4_000_000
 CELL_WEIGHT = 2_000_000
@@ -96,7 +102,7 @@ def _first_shingles(size: int, percent: int, common: np.ndarray, parts: int):
                 for i in late:
                     low, high = first[i], first[i + 1]
                     order[low:high] = low + np.argsort(place[low:high], kind="stable")
-                most = counts - -(-counts * percent // 100) + 1
+                most = counts - -(-counts * percent // 100) + np.maximum(counts // SPARE, 1)
                 keep = order[np.arange(len(found)) - first[:-1][owner] < most[owner]]
                 hashes.append(found[keep])
                 nodes.append(node[owner[keep]])
@@ -116,17 +122,33 @@ def _first_shingles(size: int, percent: int, common: np.ndarray, parts: int):
     return run
 
 
-def _neighbours(table: pa.Table) -> pa.Table:
-    """(a, b) from each list's least node to the others on the list."""
+def _shared_lists(table: pa.Table) -> pa.Table:
+    """(shingle, node) of all lists with more than one node."""
     h, node = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint64)
                for c in ("hashes", "nodes"))
-    node = node.view(np.int64)
     order = np.lexsort((node, h))
     h, node = h[order], node[order]
-    start = np.concatenate(([True], h[1:] != h[:-1])) if len(h) else np.zeros(0, bool)
-    least = node[np.maximum.accumulate(np.where(start, np.arange(len(h)), 0))]
-    pairs = np.unique(np.stack((least, node), 1)[least != node], axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    new = np.ones(len(h), dtype=bool)
+    new[1:] = (h[1:] != h[:-1]) | (node[1:] != node[:-1])
+    h, node = h[new], node[new]
+    same = np.concatenate(([False], h[1:] == h[:-1], [False]))
+    shared = same[1:] | same[:-1] if len(h) else np.zeros(0, bool)
+    return pa.table({"shingle": h[shared].view(np.int64), "node": node[shared].view(np.int64)})
+
+
+def _candidate_blocks(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, root) of the nodes that may have links; linked nodes have the same root.
+
+    ``shared`` has (shingle, node) of the first shingles that several nodes have.
+    """
+    least = F.greatest(F.floor(F.col("n_shingles") / SPARE), F.lit(1))
+    for _ in range(SIEVES):
+        enough = shared.groupBy("node").agg(F.count(F.lit(1)).alias("n")).join(
+            nodes.select("node", "n_shingles"), "node").filter(F.col("n") >= least)
+        shared = shared.select("shingle", "node").join(enough.select("node"), "node")
+        lists = shared.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("z"))
+        shared = stage(shared.join(lists.filter("a < z"), "shingle").select("shingle", "node", "a"), "shared-lists")
+    return connected_components(shared.select("a", F.col("node").alias("b")))
 
 
 def t_occurrence_links(found: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -229,12 +251,11 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75, size: int = 5)
     lists = texts.select("text").mapInArrow(
         _first_shingles(size, percent, (keys[by_hash], (len(keys) - by_hash)), parts),
         "part int, hashes binary, nodes binary")
-    candidates = connected_components(lists.groupBy("part").applyInArrow(
-        _neighbours, "a long, b long"))
-
-    nodes = rows.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min_by(F.struct("doc_id", "text_key"), F.struct("doc_id", "text_key")).alias("one"),
-        F.first("n_shingles").alias("n_shingles"))
+    shared = stage(lists.groupBy("part").applyInArrow(_shared_lists, "shingle long, node long"), "shared-lists")
+    nodes = stage(rows.filter("node IS NOT NULL").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("one"), F.min("doc_id").alias("least"),
+        F.first("n_shingles").alias("n_shingles")), "nodes")
+    candidates = _candidate_blocks(shared, nodes)
     members = _cells(stage(nodes.join(candidates, "node").select(
         "node", "root", "one.doc_id", "one.text_key",
         (F.col("n_shingles") + TEXT_WEIGHT).alias("weight")), "candidates"))
@@ -244,7 +265,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75, size: int = 5)
         "cell").applyInArrow(_search(size, percent), "a long, b long")
     components = connected_components(links)
 
-    own = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"))
+    own = nodes.select("node", "least")
     linked = own.join(components, "node")
     least = linked.groupBy("root").agg(F.min("least").alias("component_id"))
     of_node = own.join(linked.join(least, "root").select("node", "component_id"), "node", "left")
