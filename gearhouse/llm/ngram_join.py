@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearhouse.llm.components import connected_components
-from gearhouse.llm.staging import stage
+from gearhouse.llm.staging import narrowed, stage
 from gearhouse.llm.wordhash import blocks, mix, shingles
 
 #: Shingles that are ordered by how often they repeat; the order of the others is by hash alone.
@@ -259,6 +259,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75, size: int = 5)
     members = _cells(stage(nodes.join(candidates, "node").select(
         "node", "root", "one.doc_id", "one.text_key",
         (F.col("n_shingles") + TEXT_WEIGHT).alias("weight")), "candidates"))
+    texts = narrowed(texts, "text_key", members)
     same_row = texts["doc_id"].eqNullSafe(members["doc_id"]) & (
         texts["text_key"] == members["text_key"])
     links = texts.join(members, same_row).select("cell", "node", "text").groupBy(

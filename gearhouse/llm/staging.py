@@ -40,3 +40,15 @@ def bounded_sample(labelled: DataFrame, key: str, rows: int) -> DataFrame:
     if total <= rows:
         return labelled
     return labelled.filter(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int((1 << 30) * rows / total))
+
+
+#: Hash slots that ``narrowed`` sends to every task, which bounds what is broadcast.
+FILTER_SLOTS = 1 << 20
+
+
+def narrowed(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``df`` without most of the rows whose ``key`` (a hash) isn't in ``wanted``, so that a join
+    that follows shuffles less. With very many wanted keys it keeps all rows."""
+    slot = F.pmod(F.col(key), F.lit(FILTER_SLOTS)).cast("int").alias("_slot")
+    slots = F.broadcast(wanted.select(slot).distinct())
+    return df.select("*", slot).join(slots, "_slot", "left_semi").drop("_slot")
