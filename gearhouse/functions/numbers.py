@@ -16,12 +16,12 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     Both sides must be integers. NULL when either is NULL or the denominator is 0.
     """
     scale = 10**places
-    n = numerator.cast("long")
-    d = denominator.cast("long")
-    quotient = F.call_function(
-        "div", F.abs(n) * F.lit(2 * scale) + F.abs(d), F.abs(d) * F.lit(2)
-    )
-    signed = quotient * F.signum(n) * F.signum(d)
+    n = F.abs(numerator.cast("long"))
+    d = F.abs(denominator.cast("long"))
+    # Only the remainder is scaled as a long; a large total would overflow.
+    whole = F.call_function("div", n, d).cast("decimal(20,0)") * F.lit(scale)
+    rest = F.call_function("div", (n % d) * F.lit(2 * scale) + d, d * F.lit(2))
+    signed = (whole + rest).cast("double") * F.signum(numerator) * F.signum(denominator)
     return F.when(d != 0, signed / F.lit(float(scale))).cast("double")
 
 

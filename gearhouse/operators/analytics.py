@@ -180,36 +180,26 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
     )
 
 
-# Months whose estimated customer count is at most this are counted exactly.
-EXACT_COUNT_BELOW = 1_000
+# Nominal entries of a month's theta sketch, as a power of two. Up to that many customers are
+# counted exactly; beyond, the standard error is below 1 %.
+SKETCH_SIZE = 14
 
 
-def monthly_trend_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``monthly_trend`` with a HyperLogLog customer count for large months.
+def monthly_trend_approx(fact: DataFrame) -> DataFrame:
+    """``monthly_trend`` with an estimated customer count, in one pass over the fact.
 
-    Sums and line counts are exact. Each month's distinct customers is first estimated with a
-    sketch (a few kilobytes of state per month, merged map-side); months whose estimate is
-    small are then counted exactly, which only shuffles those months' rows. The estimate's
-    standard error is ``rsd``, far inside the 5% allowed, and small months are exact.
+    Each task keeps one theta sketch per month, so customers are never shuffled. Sums and line
+    counts are exact.
     """
-    dated = _year_month(_dated(fact))
-    estimated = dated.groupBy("year", "month").agg(
-        F.sum("sales_amount").cast("long").alias("sales"),
-        F.approx_count_distinct("customer_key", rsd).alias("__estimate"),
-        F.count("quantity").alias("quantity"),
-    )
-    small = estimated.filter(F.col("__estimate") <= EXACT_COUNT_BELOW).select("year", "month")
-    exact = (
-        dated.join(F.broadcast(small), ["year", "month"], "left_semi")
+    return (
+        _year_month(_dated(fact))
         .groupBy("year", "month")
-        .agg(F.count_distinct("customer_key").alias("__exact"))
-    )
-    return estimated.join(exact, ["year", "month"], "left").select(
-        "year",
-        "month",
-        "sales",
-        F.coalesce("__exact", "__estimate").cast("long").alias("customers"),
-        "quantity",
+        .agg(
+            F.sum("sales_amount").cast("long").alias("sales"),
+            F.theta_sketch_estimate(F.theta_sketch_agg("customer_key", SKETCH_SIZE))
+            .cast("long").alias("customers"),
+            F.count("quantity").alias("quantity"),
+        )
     )
 
 
@@ -293,3 +283,37 @@ def sales_by_country(fact: DataFrame, dim_c: DataFrame) -> DataFrame:
         F.count_distinct("order_number").alias("total_orders"),
         F.count_distinct("customer_key").alias("customers"),
     )
+
+
+def customer_segments(fact: DataFrame) -> DataFrame:
+    """Customers, orders and sales per segment: VIP and Regular customers have ordered over twelve
+    completed months or more and differ in spend (above 5000 or not); all others are New.
+
+    Lines without a customer form a segment of their own, NULL, with no customers. Orders are
+    counted after one row per customer and order, so a large account doesn't pile up in one task.
+    """
+    dated = _dated(fact)
+    orders = dated.groupBy("customer_key", "order_number").agg(
+        F.sum("sales_amount").alias("sales"), F.min("order_date").alias("first"),
+        F.max("order_date").alias("last"))
+    spend = orders.groupBy("customer_key").agg(
+        F.count("order_number").alias("orders"), F.sum("sales").alias("sales"),
+        F.min("first").alias("first"), F.max("last").alias("last"))
+    months = ((F.year("last") - F.year("first")) * 12 + F.month("last") - F.month("first")
+              - (F.dayofmonth("last") < F.dayofmonth("first")).cast("int"))
+    segment = (F.when(F.col("customer_key").isNull(), F.lit(None))
+               .when(months < 12, "New")
+               .when(F.coalesce("sales", F.lit(0)) > 5000, "VIP").otherwise("Regular"))
+    return spend.groupBy(segment.alias("segment")).agg(
+        F.count("customer_key").alias("customers"), F.sum("orders").alias("total_orders"),
+        F.sum("sales").cast("long").alias("total_sales"))
+
+
+def sales_by_ship_delay(fact: DataFrame) -> DataFrame:
+    """Lines, revenue and lines shipped late, per band of days from order to shipment."""
+    days = F.date_diff("ship_date", "order_date")
+    band = (F.when(days < 0, "Under 0").when(days <= 3, "0-3").when(days <= 7, "4-7")
+            .when(days <= 14, "8-14").when(days > 14, "Above 14"))
+    return fact.groupBy(band.alias("delay_band")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").cast("long").alias("revenue"),
+        F.count_if(F.col("ship_date") > F.col("due_date")).alias("late_lines"))

@@ -136,8 +136,9 @@ def _not_positive(c: str) -> Column:
 
 def repair_sales_amount(df: DataFrame, sales="sls_sales", quantity="sls_quantity",
                         price="sls_price") -> DataFrame:
-    """A NULL or non-positive amount becomes price times quantity (the unrepaired price)."""
-    rebuilt = (F.col(price).cast("long") * F.col(quantity)).cast("int")
+    """A NULL or non-positive amount becomes price times quantity (the unrepaired price), or
+    NULL if that is too large for the column."""
+    rebuilt = (F.col(price).cast("long") * F.col(quantity)).try_cast("int")
     return df.withColumn(sales, F.when(_not_positive(sales), rebuilt).otherwise(F.col(sales)))
 
 
@@ -145,11 +146,11 @@ def repair_unit_price(df: DataFrame, sales="sls_sales", quantity="sls_quantity",
                       price="sls_price", method: str = "multiply") -> DataFrame:
     """A NULL or non-positive price is rebuilt from the repaired amount.
 
-    ``multiply`` (the source's rule) takes amount times quantity; ``divide`` takes amount over
+    ``multiply`` (the source's rule) takes amount times quantity, NULL if too large; ``divide`` takes amount over
     quantity, rounded half away from zero, NULL for a zero quantity.
     """
     if method == "multiply":
-        rebuilt = (F.col(sales).cast("long") * F.col(quantity)).cast("int")
+        rebuilt = (F.col(sales).cast("long") * F.col(quantity)).try_cast("int")
     elif method == "divide":
         rebuilt = rounded_integer_ratio(F.col(sales), F.col(quantity))
     else:

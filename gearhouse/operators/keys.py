@@ -18,7 +18,7 @@ A global ``row_number()`` would pull every row into one task. Instead:
    Spark the staged size when it picks a join strategy.
 5. The row count of each partition (one number per partition, bounded by the partition count
    rather than by the data) is fetched once and turned into offsets, written into the plan as a
-   small literal map; a key is its partition's offset plus its position inside the partition.
+   literal array; a key is its partition's offset plus its position inside the partition.
    Being a plain projection of the staged scan, the numbered dimension keeps the scan's size
    estimate, so Spark can broadcast a small dimension into the fact's joins.
 
@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,11 +90,8 @@ def number_rows(df: DataFrame, order_by: Sequence[str], key: str,
         (r["__part"], r["__rows"])
         for r in staged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows")).collect()
     )
-    offsets, running = [], 0
-    for part, rows in sizes:
-        offsets.extend((F.lit(part), F.lit(running)))
-        running += rows
-    offset_of = F.create_map(*offsets) if offsets else F.create_map().cast("map<bigint,bigint>")
+    counts = dict(sizes)
+    offsets = list(accumulate((counts.get(part, 0) for part in range(max(counts, default=0))), initial=0))
     local = F.col("__pos") - F.shiftleft("__part", _POSITION_BITS)
-    first = F.try_element_at(offset_of, F.col("__part"))
+    first = F.element_at(F.array(*map(F.lit, offsets)), F.col("__part").cast("int") + 1)
     return staged.select((first + local + 1).cast("long").alias(key), *columns)

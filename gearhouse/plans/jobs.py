@@ -364,11 +364,17 @@ def sales_merge_latest(spark, source_dir):
     return table.current()
 
 
+def _sales_files(source_dir):
+    """The sales extract, one file or a folder of part files, as a path that a stream accepts:
+    a file stream takes a single file only when it comes from a pattern."""
+    return f"{source_dir.rstrip('/')}/[{SALES[0]}]{SALES[1:]}.parquet"
+
+
 def sales_stream_silver(spark, source_dir):
     """Stream the sales extract through the silver rules into a new silver folder."""
     run = new_run_dir(spark, "sales_stream")
     query = streaming.start_silver_sales_stream(
-        spark, source_dir, f"{run}/silver_sales", f"{run}/_checkpoint", f"{SALES}.parquet"
+        spark, _sales_files(source_dir), f"{run}/silver_sales", f"{run}/_checkpoint"
     )
     query.awaitTermination()
     return spark.read.parquet(f"{run}/silver_sales")
@@ -378,12 +384,20 @@ def streaming_monthly_sales(spark, source_dir):
     """Stream the sales extract into per-order state and return the monthly totals."""
     run = new_run_dir(spark, "monthly_sales_stream")
     query = streaming.start_monthly_sales_stream(
-        spark, source_dir, f"{run}/order_state", f"{run}/_checkpoint", f"{SALES}.parquet"
+        spark, _sales_files(source_dir), f"{run}/order_state", f"{run}/_checkpoint"
     )
     query.awaitTermination()
     return streaming.monthly_sales_from_state(spark, f"{run}/order_state")
 
 
+def customer_segments(spark, source_dir):
+    return A.customer_segments(_wh(spark, source_dir).fact)
+
+
+def sales_by_ship_delay(spark, source_dir):
+    return A.sales_by_ship_delay(_wh(spark, source_dir).fact)
+
+
 def flagship(spark, source_dir):
     """Revenue by category: crosses every layer from extracts to the star schema."""
     return revenue_by_category(spark, source_dir)

@@ -53,17 +53,15 @@ class Warehouse:
     def silver_deduped(self) -> Silver:
         return build_silver(self.bronze, self.as_of, dedupe_customers=True)
 
+    # Each dimension is built on its own, so a question about one doesn't read the other's sources.
     @cached_property
-    def _dimensions(self) -> tuple[DataFrame, DataFrame]:
-        return build_dimensions(self.silver)
-
-    @property
     def dim_customers(self) -> DataFrame:
-        return self._dimensions[0]
+        s = self.silver
+        return star.dimension_customers(s.customers, s.demographics, s.locations)
 
-    @property
+    @cached_property
     def dim_products(self) -> DataFrame:
-        return self._dimensions[1]
+        return star.dimension_products(self.silver.products, self.silver.categories)
 
     @cached_property
     def fact(self) -> DataFrame:

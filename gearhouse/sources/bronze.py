@@ -155,7 +155,7 @@ def load_sources(spark: SparkSession, sources: Mapping[str, Callable[[], DataFra
         try:
             location, rows = log.write(name, guarded_extract(name, build()))
         except Exception as exc:  # a bad file or value fails this source only
-            statuses.append(LoadStatus(name, "failed", 0, None, str(exc).splitlines()[0][:500]))
+            statuses.append(LoadStatus(name, "failed", 0, None, str(exc)))
             continue
         statuses.append(LoadStatus(name, "loaded", rows, location))
     return statuses

@@ -106,17 +106,21 @@ def read_parquet_extracts(spark: SparkSession, source_dir: str) -> Extracts:
     )
 
 
-def read_csv_source(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_source(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a comma-separated extract with a header, every column as text.
 
     No inference pass runs. Only an empty field is missing; padding inside a field is kept, so
-    the cleansing steps see names and codes exactly as the source sent them.
+    the cleansing steps see names and codes exactly as the source sent them. A doubled quote
+    inside a quoted field is one quote. ``multi_line`` allows line breaks in quoted fields, at the
+    price that a file is read by a single task.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .csv(path)
     )

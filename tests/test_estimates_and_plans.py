@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from gearhouse.operators import analytics as A
+from gearhouse.operators.keys import distinct_copies
 from gearhouse.plans import jobs
 from gearhouse.plans.warehouse import Warehouse
 
@@ -27,9 +28,13 @@ def plan_text(df) -> str:
 
 def test_plans_stay_in_the_jvm_and_avoid_cartesian_products(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    for name in ("gold_fact_sales", "customer_report", "product_report", "category_share",
-                 "year_over_year", "sales_by_country", "fact_sales_as_of_version"):
-        text = plan_text(getattr(jobs, name)(spark, folder))
+    wh = Warehouse.from_parquet(spark, folder)
+    plans = {name: getattr(jobs, name)(spark, folder) for name in (
+        "gold_fact_sales", "category_share", "year_over_year", "sales_by_country",
+        "fact_sales_as_of_version")}
+    plans |= {"customer_report": wh.customer_report, "product_report": wh.product_report}
+    for name, df in plans.items():
+        text = plan_text(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
             assert bad not in text, (name, bad)
@@ -44,13 +49,15 @@ def test_scans_read_only_needed_columns(spark, data_dir):
         assert "extract_time" not in line and "sls_duedate" not in line
 
 
-def test_key_numbering_never_sorts_all_rows_in_one_task(spark, data_dir):
+def test_keys_are_dense_and_copies_are_spread(spark, data_dir):
     wh = Warehouse.from_parquet(spark, os.path.join(data_dir, "sf0.001"))
-    lines = plan_text(wh.dim_customers).splitlines()
-    # A single-partition exchange may only carry one count per range partition.
-    for i, line in enumerate(lines):
-        if "Exchange SinglePartition" in line:
-            assert "HashAggregate(keys=[__part" in lines[i + 1]
+    assert "SinglePartition" not in plan_text(distinct_copies(wh.silver.customers))
     assert wh.dim_customers.agg(F.min("customer_key"), F.max("customer_key"),
                                 F.count_distinct("customer_key")).first() == (
         1, wh.dim_customers.count(), wh.dim_customers.count())
+
+
+def test_a_question_about_one_dimension_leaves_the_other_unbuilt(spark, data_dir):
+    wh = Warehouse.from_parquet(spark, os.path.join(data_dir, "sf0.001"))
+    A.total_products(wh.dim_products).collect()
+    assert "dim_customers" not in vars(wh)
