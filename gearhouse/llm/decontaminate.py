@@ -124,9 +124,10 @@ def _search(items: Items, weights: np.ndarray, space: np.ndarray):
     unit = unit / np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
     square = np.append(weights ** 2, 0)
     least = MIN_WEIGHT * min(square[x].sum() for x in items.words)
-    projected = np.vstack((weights[:, None] * space, np.zeros(space.shape[1])))
+    projected, unit = (weights[:, None] * space).astype(np.float32), unit.astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present = np.zeros(len(weights) + 1, dtype=bool)
         for batch in batches:
             hits: dict[tuple[int, int], tuple] = {}
             for low, words in blocks(batch.column("text")):
@@ -137,18 +138,25 @@ def _search(items: Items, weights: np.ndarray, space: np.ndarray):
                                        or [np.zeros(0, np.int64)]).astype(np.int64)
                 end = np.minimum(start + PASSAGE, words.first[1:][owner[start]])
                 kept = mass[end] - mass[start] >= least
-                start, end = start[kept], end[kept]
-                for k in range(0, len(start), 1024):
-                    a, b = start[k:k + 1024], end[k:k + 1024]
-                    first = np.concatenate(([0], np.cumsum(b - a)))
-                    at = np.arange(first[-1]) + np.repeat(a - first[:-1], b - a)
-                    latent = text_sums(projected[number[at]], first)
+                start, end, known = start[kept], end[kept], np.flatnonzero(number >= 0)
+                for k in range(0, len(start), 256):
+                    a, b = start[k:k + 256], end[k:k + 256]
+                    first = np.searchsorted(known, a), np.searchsorted(known, b)
+                    count = first[1] - first[0]
+                    total = np.concatenate(([0], np.cumsum(count)))
+                    at = np.arange(total[-1]) + np.repeat(first[0] - total[:-1], count)
+                    latent = text_sums(projected[number[known[at]]], total)
                     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
                     cosine = latent @ unit.T
                     for i, j in zip(*np.nonzero(cosine >= MIN_COSINE)):
                         text, item = owner[a[i]], items.words[j]
                         near = number[max(words.first[text], a[i] - len(item)):
                                       min(words.first[text + 1], b[i] + len(item))]
+                        present[near] = True  # in whatever order
+                        enough = present[item].mean() >= LEAKED_WITH_ANSWER
+                        present[near] = False
+                        if not enough:
+                            continue
                         shared = common_words_in_order(item, near) / len(item)
                         if shared < LEAKED_WITH_ANSWER:
                             continue
