@@ -8,8 +8,8 @@ lists?) in three steps:
    all texts; they come last in the order below.
 2. A text misses at most a quarter of its shingles in a text it links with. So of the first three
    eighths, in any fixed order, that text has at least an eighth. Inverted lists of only these first
-   shingles tell which nodes share enough with others to be linked at all; those with a list in
-   common form blocks. Nearly all texts drop out here.
+   shingles tell which nodes share enough with others to be linked at all; those with one of their
+   shorter lists in common form blocks. Nearly all texts drop out here.
 3. Whole blocks are searched: short inverted lists are merged by counting, long ones are only
    probed by binary search for texts that can still reach T (DivideSkip). Small blocks share a
    task; a large one is cut into chunks, and each pair of chunks is a task of its own. Pairs
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearhouse.llm.components import connected_components
@@ -37,8 +37,6 @@ ORDERED_SHINGLES = 1 << 17
 #: One in so many of a text's shingles is looked at beyond those that a linked text may miss. More
 #: of them cost more to shuffle and rule out more texts.
 SPARE = 8
-#: Rounds in which texts that share too little are taken off the lists.
-SIEVES = 3
 #: Inverted-list entries, and shingles of texts, that one task holds at a time.
 LIST_ENTRIES = 4_000_000
 CELL_WEIGHT = 2_000_000
@@ -139,16 +137,23 @@ def _shared_lists(table: pa.Table) -> pa.Table:
 def _candidate_blocks(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, root) of the nodes that may have links; linked nodes have the same root.
 
-    ``shared`` has (shingle, node) of the first shingles that several nodes have.
+    ``shared`` has (shingle, node) of the first shingles that several nodes have. Linked nodes have
+    ``least`` of them in common. If each node leaves out all but one of that many, longest lists
+    first, a list in common remains, so passages that many texts quote don't join their blocks.
     """
-    least = F.greatest(F.floor(F.col("n_shingles") / SPARE), F.lit(1))
-    for _ in range(SIEVES):
-        enough = shared.groupBy("node").agg(F.count(F.lit(1)).alias("n")).join(
-            nodes.select("node", "n_shingles"), "node").filter(F.col("n") >= least)
-        shared = shared.select("shingle", "node").join(enough.select("node"), "node")
-        lists = shared.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("z"))
-        shared = stage(shared.join(lists.filter("a < z"), "shingle").select("shingle", "node", "a"), "shared-lists")
-    return connected_components(shared.select("a", F.col("node").alias("b")))
+    least = F.greatest(F.floor(F.col("n_shingles") / SPARE), F.lit(1)).alias("least")
+    enough = shared.groupBy("node").agg(F.count(F.lit(1)).alias("n")).join(
+        nodes.select("node", least), "node").filter("n >= least")
+    shared = shared.join(enough.select("node", "least"), "node")
+    lists = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
+    shared = stage(shared.join(lists, "shingle"), "shared-lists")
+    of_node = Window.partitionBy("node")
+    shared = stage(shared.select(
+        "shingle", "node", (F.count(F.lit(1)).over(of_node) - F.col("least") + 1).alias("kept"),
+        F.row_number().over(of_node.orderBy("length", "shingle")).alias("place"),
+    ).filter("place <= kept").select("shingle", "node"), "shortest-lists")
+    lists = shared.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("z"))
+    return connected_components(shared.join(lists.filter("a < z"), "shingle").select("a", F.col("node").alias("b")))
 
 
 def t_occurrence_links(found: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
