@@ -50,7 +50,8 @@ def nothing(docs):
     return docs.filter("false")
 
 
-def test_near_duplicates_equal_brute_force(docs, texts, nothing):
+def brute_force_components(texts):
+    """(doc_id, n_shingles, component_id) from comparing all pairs."""
     def shingles(text):
         words = (text or "").encode().lower().split()
         return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
@@ -60,11 +61,31 @@ def test_near_duplicates_equal_brute_force(docs, texts, nothing):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             group = [group[a] if g == group[b] else g for g in group]
     least = {g: min((i for (i, _), h in zip(texts, group) if h == g and i is not None), default=None) for g in group}
-    expected = sorted(((i, len(s), least[g]) for (i, _), s, g in zip(texts, sets, group)), key=str)
-    assert sorted((tuple(r) for r in ngram_join.near_duplicate_components(docs).collect()), key=str) == expected
+    return sorted(((i, len(s), least[g]) for (i, _), s, g in zip(texts, sets, group)), key=str)
+
+
+def test_near_duplicates_equal_brute_force(docs, texts, nothing):
+    found = ngram_join.near_duplicate_components(docs).collect()
+    assert sorted((tuple(r) for r in found), key=str) == brute_force_components(texts)
     assert ngram_join.near_duplicate_components(nothing).count() == 0
 
 
+def test_near_duplicates_among_texts_that_quote_one_passage(spark):
+    draw = random.Random(3)
+    passage = [f"quoted{k}" for k in range(40)]
+    made = []
+    for length in (0, 3, 12, 30, 60, 160, 400) * 4:
+        words = [f"w{draw.randrange(10**6)}" for _ in range(length)]
+        at = draw.randint(0, length)
+        words[at:at] = passage
+        made.append(" ".join(words))
+        for start in (0.05, 0.12, 0.2):  # cut off at the front, so that sizes and shares differ
+            made.append(" ".join(words[int(len(words) * start):]))
+    texts = list(enumerate(made, 1))
+    found = ngram_join.near_duplicate_components(documents(spark, texts)).collect()
+    assert sorted((tuple(r) for r in found), key=str) == brute_force_components(texts)
+
+
 def test_long_lists_are_probed():
     draw = np.random.default_rng(2)
     base = np.sort(draw.choice(10_000, 200, replace=False)).astype(np.uint64)
