@@ -131,8 +131,9 @@ def product_performance(fact: DataFrame, dim_p: DataFrame, as_of: _dt.date = DEF
     """Per current product: its sales, orders, customers and units, first and last order date,
     months between them, months since the last order and the average revenue per order.
 
-    Only dated lines matched to a product count. The lines are aggregated per product key
-    before the product details are joined, so a best-selling product costs one row per task.
+    Only dated lines matched to a product count. A product without any has totals of 0 and no
+    dates or average. The lines are aggregated per product key before the products are joined, so
+    a best-selling product costs one row per task.
     """
     per_key = (
         fact.filter(F.col("order_date").isNotNull() & F.col("product_key").isNotNull())
@@ -149,7 +150,9 @@ def product_performance(fact: DataFrame, dim_p: DataFrame, as_of: _dt.date = DEF
     details = dim_p.select(
         "product_key", "product_name", "product_category", "product_subcategory", "product_cost"
     )
-    joined = per_key.join(details, "product_key", "left")
+    totals = ["total_orders", "total_customers", "total_quantity", "total_sales"]
+    joined = details.join(per_key, "product_key", "left").withColumns({
+        c: F.when(F.col("total_orders").isNull(), F.lit(0).cast("long")).otherwise(F.col(c)) for c in totals})
     return joined.select(
         "product_key",
         "product_name",

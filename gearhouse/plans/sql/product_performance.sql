@@ -9,10 +9,10 @@ SELECT product_key, product_name, product_category, product_subcategory, product
        CASE WHEN total_orders <> 0 THEN sign(total_sales) * ((2 * abs(total_sales::HUGEINT) * 10000 + total_orders)
             // (2 * total_orders))::DOUBLE / 10000 END AS avg_order_revenue
 FROM (
-    SELECT f.product_key, p.product_name, p.product_category, p.product_subcategory, p.product_cost,
+    SELECT p.product_key, p.product_name, p.product_category, p.product_subcategory, p.product_cost,
            min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date,
            count(DISTINCT f.order_number) AS total_orders, count(DISTINCT f.customer_key) AS total_customers,
-           sum(f.quantity)::BIGINT AS total_quantity, sum(f.sales_amount)::BIGINT AS total_sales
-    FROM fact_sales f LEFT JOIN dimension_products p ON f.product_key = p.product_key
-    WHERE f.order_date IS NOT NULL AND f.product_key IS NOT NULL
+           CASE WHEN count(f.order_date) = 0 THEN 0 ELSE sum(f.quantity) END::BIGINT AS total_quantity,
+           CASE WHEN count(f.order_date) = 0 THEN 0 ELSE sum(f.sales_amount) END::BIGINT AS total_sales
+    FROM dimension_products p LEFT JOIN fact_sales f ON f.product_key = p.product_key AND f.order_date IS NOT NULL
     GROUP BY 1, 2, 3, 4, 5)

@@ -8,6 +8,7 @@ from conftest import rows
 from gearhouse.functions.numbers import rounded_ratio
 from gearhouse.operators import analytics as A
 from gearhouse.operators import quality as Q
+from gearhouse.operators import reports
 from gearhouse.operators.cleanse import repair_sales_amount, repair_unit_price
 from gearhouse.plans import jobs
 from gearhouse.sources.extracts import read_csv_source
@@ -77,3 +78,16 @@ def test_sales_by_ship_delay(spark):
 def test_duplicate_keys_are_counted(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "cust_id long")
     assert [tuple(r)[-1] for r in Q.duplicate_keys(df, "cust_id").collect()] == [2]
+
+
+def test_products_without_sales_are_reported(spark):
+    fact = spark.createDataFrame(
+        [("SO1", 1, 7, dt.date(2024, 1, 5), 2, 30), ("SO2", 1, 7, dt.date(2024, 3, 5), 1, 15), ("SO3", 2, 7, None, 1, 9)],
+        "order_number string, product_key long, customer_key long, order_date date, quantity int, sales_amount int")
+    products = spark.createDataFrame(
+        [(1, "Tent", "Camping", "Tents", 5), (2, "Stove", "Camping", "Stoves", 3)],
+        "product_key long, product_name string, product_category string, product_subcategory string, product_cost int")
+    found = {r.product_key: r for r in reports.product_performance(fact, products).collect()}
+    assert (found[1].total_orders, found[1].total_customers, found[1].total_sales, found[1].avg_order_revenue) == (2, 1, 45, 22.5)
+    assert (found[2].total_orders, found[2].total_quantity, found[2].total_sales) == (0, 0, 0)
+    assert found[2].last_order_date is None and found[2].avg_order_revenue is None
