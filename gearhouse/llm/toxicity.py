@@ -67,9 +67,10 @@ def fit_ftrl(rows: list[tuple[int, np.ndarray]]) -> np.ndarray:
     documents = np.zeros(n_weights, np.int64)
     for _, x in rows:
         documents[x] += 1
-    rows = [(label, np.append(x[documents[x] >= MIN_DOCUMENTS], n_weights - 1)) for label, x in rows]
     for _ in range(EPOCHS):
         for label, x in rows:
+            # made anew in each pass: kept, these arrays would take twice the memory of the rows
+            x = np.append(x[documents[x] >= MIN_DOCUMENTS], n_weights - 1)
             zx, nx = z[x], n[x]
             w = weights(zx, nx)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
