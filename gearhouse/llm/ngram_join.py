@@ -38,7 +38,7 @@ ORDERED_SHINGLES = 1 << 17
 #: of them cost more to shuffle and rule out more texts.
 SPARE = 8
 #: Inverted-list entries, and shingles of texts, that one task holds at a time.
-LIST_ENTRIES = 4_000_000
+LIST_ENTRIES = 1_000_000
 CELL_WEIGHT = 2_000_000
 #: What a text weighs besides its shingles, so that tasks with very short texts stay small.
 TEXT_WEIGHT = 256
