@@ -317,3 +317,25 @@ def sales_by_ship_delay(fact: DataFrame) -> DataFrame:
     return fact.groupBy(band.alias("delay_band")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").cast("long").alias("revenue"),
         F.count_if(F.col("ship_date") > F.col("due_date")).alias("late_lines"))
+
+
+def margin_by_category(fact: DataFrame) -> DataFrame:
+    """Sales, cost and margin per order year and product category, from lines that carry the cost
+    of the product version they sold.
+
+    A line without an amount, a quantity or a cost above 0 (0 stands for unknown) has no margin;
+    such lines are only counted. Lines without a date or category form groups of their own.
+    """
+    known = (F.col("product_cost") > 0) & F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull()
+    costed = F.coalesce(known, F.lit(False))
+    cost = F.col("product_cost").cast("long") * F.col("quantity")
+    none = F.lit(0).cast("long")
+    totals = fact.groupBy(F.year("order_date").alias("year"), "product_category").agg(
+        F.sum(F.when(costed, F.col("sales_amount").cast("long")).otherwise(none)).alias("sales"),
+        F.sum(F.when(costed, cost).otherwise(none)).alias("cost"),
+        F.count_if(~costed).alias("uncosted_lines"),
+    )
+    margin = F.col("sales") - F.col("cost")
+    percent = F.when(F.col("sales") != 0, margin / F.col("sales") * 100)
+    return totals.select("year", "product_category", "sales", "cost", margin.alias("margin"),
+                         percent.alias("margin_percent"), "uncosted_lines")

@@ -116,8 +116,10 @@ def fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFra
     )
 
 
-def fact_sales_as_of_version(sales: DataFrame, products: DataFrame, dim_customers: DataFrame):
-    """Sales lines linked to the product version valid on their order date.
+def fact_sales_as_of_version(sales: DataFrame, products: DataFrame, dim_customers: DataFrame,
+                             version_columns: tuple[str, ...] = ()):
+    """Sales lines linked to the product version valid on their order date, with that version's
+    ``version_columns`` last.
 
     An equi-join on the product number with the validity interval as an extra condition: a
     product has few versions, so each line is compared with a handful of rows.
@@ -129,6 +131,7 @@ def fact_sales_as_of_version(sales: DataFrame, products: DataFrame, dim_customer
         F.col("prd_cost").alias("product_cost"),
         F.col("prd_startdate").alias("__valid_from"),
         F.col("new_enddate").alias("__valid_to"),
+        *version_columns,
     )
     valid = (
         (lines.__product_number == versions.__version_number)
@@ -151,6 +154,7 @@ def fact_sales_as_of_version(sales: DataFrame, products: DataFrame, dim_customer
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("unit_price"),
+        *version_columns,
     )
 
 

@@ -276,6 +276,14 @@ def fact_sales_as_of_version(spark, source_dir):
     return star.fact_sales_as_of_version(wh.silver.sales, wh.silver.products, wh.dim_customers)
 
 
+def margin_by_category(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    categories = wh.silver.categories.select("id", F.col("cat").alias("product_category"))
+    versions = wh.silver.products.join(categories, F.col("cat_id") == F.col("id"), "left")
+    return A.margin_by_category(star.fact_sales_as_of_version(
+        wh.silver.sales, versions, wh.dim_customers, ("product_category",)))
+
+
 def orphan_sales_lines(spark, source_dir):
     wh = _wh(spark, source_dir)
     return star.orphan_sales_lines(wh.silver.sales, wh.dim_products, wh.dim_customers)

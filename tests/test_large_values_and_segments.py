@@ -91,3 +91,13 @@ def test_products_without_sales_are_reported(spark):
     assert (found[1].total_orders, found[1].total_customers, found[1].total_sales, found[1].avg_order_revenue) == (2, 1, 45, 22.5)
     assert (found[2].total_orders, found[2].total_quantity, found[2].total_sales) == (0, 0, 0)
     assert found[2].last_order_date is None and found[2].avg_order_revenue is None
+
+
+def test_margin_by_category(spark):
+    day = dt.date(2024, 3, 1)
+    fact = spark.createDataFrame(
+        [(day, "Bikes", 6, 2, 20), (day, "Bikes", 0, 1, 9), (day, "Bikes", 6, None, 9), (day, "Bikes", None, 1, 9),
+         (None, None, 5, 1, None), (day, "Socks", 3, 1, 0)],
+        "order_date date, product_category string, product_cost int, quantity int, sales_amount int")
+    assert rows(A.margin_by_category(fact)) == [
+        (None, None, 0, 0, 0, None, 1), (2024, "Bikes", 20, 12, 8, 40.0, 3), (2024, "Socks", 0, 3, -3, None, 0)]
