@@ -69,7 +69,9 @@ def future_birthdates(wh: Warehouse) -> DataFrame:
 
 
 def country_domain(wh: Warehouse) -> DataFrame:
-    return C.value_domain_by_stage(location_stages(wh.bronze.locations), "country")
+    # each step depends on the country alone, so the short list of countries stands for all rows
+    countries = wh.bronze.locations.select("country").distinct()
+    return C.value_domain_by_stage(location_stages(countries), "country")
 
 
 def bronze_length_violations(wh: Warehouse) -> DataFrame:

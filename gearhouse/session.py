@@ -8,6 +8,7 @@ of which a cluster points at shared storage.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import tempfile
 import uuid
 
@@ -70,10 +71,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Folder under which runs write their layer tables."""
+    """Folder under which runs write their layer tables.
+
+    Spark's default, a folder where the program was started, is refused on a cluster: each machine
+    would write to its own disk.
+    """
     root = spark.conf.get(WAREHOUSE_ROOT_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        is_default = root.rstrip("/").endswith(f"{os.getcwd()}/spark-warehouse")
+        if is_default and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {WAREHOUSE_ROOT_CONF} or spark.sql.warehouse.dir to a shared folder")
     return root.rstrip("/")
 
 

@@ -1,11 +1,13 @@
 import datetime as dt
 import os
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from gearhouse.plans import warehouse as W
+from gearhouse.session import warehouse_root
 from gearhouse.sources import bronze as B
 from gearhouse.sources.extracts import (
     CUSTOMERS, SALES, SOURCE_NAMES, conform_schema, read_csv_source, read_parquet_extracts,
@@ -120,3 +122,16 @@ def test_csv_manifest_reports_a_bad_file_and_loads_the_rest(spark, scratch):
     assert (statuses["erp_px_cat_g1v2"].status, statuses["erp_px_cat_g1v2"].rows) == ("loaded", 2)
     stored = B.scan_table(spark, statuses["erp_px_cat_g1v2"].location, ["id"])
     assert sorted(r.id for r in stored.collect()) == ["CP_SB", "CP_TN"]
+
+
+@pytest.mark.parametrize("master, folder, accepted", [
+    ("yarn", "spark-warehouse", False), ("local[2]", "spark-warehouse", True), ("yarn", "shared", True)])
+def test_default_warehouse_is_refused_on_a_cluster(master, folder, accepted):
+    settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/{folder}"}
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
+                              sparkContext=SimpleNamespace(master=master))
+    if accepted:
+        assert warehouse_root(session).endswith(folder)
+    else:
+        with pytest.raises(RuntimeError):
+            warehouse_root(session)
