@@ -1,11 +1,12 @@
 """Licence scans: text blocks that contain the words of a licence template.
 
 An exact set-similarity join. A document is cut into overlapping blocks of words; a template matches
-a block that holds at least a given share of its distinct words. Words are ordered by how many
-documents have them, rarest first. A match must then include one of a template's first few words
-(prefix filter), a block with too few template words can't match (length filter), nor can one with
-too few left behind the first word they share (positional filter). Each block that gets through is
-compared word by word, and phrases are also looked up in the order of their words.
+a block that holds at least a given share of its distinct words, among them those that tell it from
+other licences. Words are ordered by how many documents have them, rarest first. A match must then
+include one of a template's first few words (prefix filter), a block with too few template words
+can't match (length filter), nor can one with too few left behind the first word they share
+(positional filter). Each block that gets through is compared word by word, and phrases are also
+looked up in the order of their words.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ PHRASES = {
 TEMPLATES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under the creative commons attribution sharealike license": "cc-by-sa",
+    "licensed under the creative commons attribution share alike license": "cc-by-sa",
     "all rights reserved": "all-rights-reserved",
     "permission is hereby granted free of charge to any person obtaining a copy of this software"
     " and associated documentation files": "mit",
@@ -36,6 +38,8 @@ TEMPLATES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
 }
 CONTAINMENT = 0.8
+#: Words that tell a template from the text of another licence; a block without them can't match.
+TELLING = {"nc", "sharealike", "alike", "associated", "mozilla"}
 #: Words in a block, and words between the starts of two; a template fits in what they share.
 BLOCK, STRIDE = 96, 64
 
@@ -71,7 +75,7 @@ def _template_rows(order: list[str]) -> tuple[Column, list[str]]:
             rows.append(F.struct(
                 F.lit(label).alias("label"), F.lit(exact).alias("exact"), F.lit(least).alias("least"),
                 _texts(template.split()).alias("phrase"), _texts(words).alias("tokens"),
-                _texts(prefix).alias("prefix")))
+                _texts(prefix).alias("prefix"), _texts([w for w in words if w in TELLING]).alias("telling")))
     return F.array(*rows), sorted(prefixes)
 
 
@@ -96,7 +100,8 @@ def license_matches(texts: DataFrame) -> DataFrame:
     pairs = pairs.filter((F.size("tokens") >= F.col("t.least"))
                          & (F.least(left_in_block, F.size("t.tokens") - F.col("at")) >= F.col("t.least")))
     pairs = pairs.withColumn("shared", shared).filter(
-        (F.size("shared") >= F.col("t.least")) & (F.element_at("shared", 1) == F.col("token")))
+        (F.size("shared") >= F.col("t.least")) & (F.element_at("shared", 1) == F.col("token"))
+        & (F.size(F.array_except("t.telling", "shared")) == 0))
     inside = F.sequence(F.lit(0), F.least(F.lit(STRIDE), F.size("words")) - 1)
     places = F.filter(inside, lambda k: F.slice("words", k + 1, F.size("t.phrase")) == F.col("t.phrase"))
     places = F.when(F.col("t.exact"), places).otherwise(F.array(F.lit(0)))

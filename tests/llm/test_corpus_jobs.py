@@ -141,6 +141,19 @@ def test_licences(spark, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def test_licences_that_differ_by_one_word(spark):
+    texts = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "licensed under the Creative Commons Attribution License": "",
+        "licensed under the Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+        "licensed under the Creative Commons Attribution-Share Alike License": "cc-by-sa",
+        "This source code is subject to the terms of the Microsoft Public License": "",
+        "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl"}
+    found = licenses.scan_licenses(documents(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(texts.values()))
+
+
 @pytest.mark.parametrize("copies", [0, 200])
 def test_shards_are_even_and_keep_copies_together(spark, texts, copies):
     rows = texts + [(1000 + i, "one hot text") for i in range(copies)]
