@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gearhouse.llm.staging import bounded_sample, stage
+from gearhouse.llm.arraysums import summed
+from gearhouse.llm.staging import stage
 from gearhouse.llm.wordhash import blocks
 
 #: By default, each margin's shares are the present ones to this power, scaled to a sum of one:
@@ -32,7 +33,9 @@ SWEEPS, TOLERANCE, LOOKS = 4, 0.01, 5
 #: shortfall of these cells against their targets.
 WHOLE = 0.1
 
-TOPICS, TOPIC_WORDS, TOPIC_ROWS, TOPIC_STEPS = 8, 256, 4_000, 12
+TOPICS, TOPIC_WORDS, TOPIC_STEPS = 8, 256, 12
+#: Vectors are summed in whole numbers of 1 / UNIT.
+UNIT = 1 << 20
 MARGINS = ("source", "lang", "topic")
 
 
@@ -50,44 +53,79 @@ def _counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(vectors)
 
 
-def topic_centres(docs: DataFrame, rows: int = TOPIC_ROWS) -> np.ndarray:
-    """Centres of ``TOPICS`` groups, fitted by k-means on about ``rows`` documents."""
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, found = _counts(batch.column("text"))
-            yield pa.record_batch({"x": pa.array([x.tobytes() for x in found], pa.binary())})
+def _vectors(column: pa.Array) -> np.ndarray:
+    return np.array([np.frombuffer(v, np.float32) for v in column.to_pylist()]).reshape(-1, TOPIC_WORDS)
+
 
-    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", rows)
-    found = sorted(r["x"] for r in sample.select("text").mapInArrow(vectors, "x binary").collect())
-    if not found:
+def _first_centres(vectors: DataFrame) -> np.ndarray:
+    """The vectors of ``TOPICS`` different texts, those with the smallest hashes."""
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, bytes] = {}
+        for batch in batches:
+            keys = batch.column("start").to_numpy()
+            for at in np.unique(keys, return_index=True)[1][:TOPICS].tolist():
+                found[int(keys[at])] = batch.column("vector")[at].as_py()
+            found = dict(sorted(found.items())[:TOPICS])
+        yield pa.record_batch({"start": pa.array(list(found), pa.int64()), "vector": pa.array(list(found.values()), pa.binary())})
+
+    start = F.xxhash64("text_key", F.lit("topic")).alias("start")
+    rows = vectors.filter("n_tokens > 0").select(start, "vector").mapInArrow(least, "start long, vector binary")
+    found = rows.distinct().orderBy("start").limit(TOPICS).collect()
+    return np.array([np.frombuffer(r["vector"], np.float32) for r in found], np.float64).reshape(-1, TOPIC_WORDS)
+
+
+def topic_centres(vectors: DataFrame) -> np.ndarray:
+    """Centres of ``TOPICS`` groups, fitted by k-means on all rows of ``vectors`` (text_key,
+    n_tokens, vector). Tasks sum the vectors nearest to each centre, as whole numbers, so that the
+    order of rows doesn't matter."""
+    centres = _first_centres(vectors)
+    if not len(centres):
         return np.zeros((1, TOPIC_WORDS))
-    x = np.stack([np.frombuffer(v) for v in found])
-    centres = x[np.random.default_rng(5).permutation(len(x))[:TOPICS]]
     for _ in range(TOPIC_STEPS):
-        nearest = np.argmax(x @ centres.T, axis=1)
-        centres = np.stack([x[nearest == k].sum(0) if (nearest == k).any() else centres[k]
-                            for k in range(len(centres))])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+        def nearest_sums(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> np.ndarray:
+            total = np.zeros(centres.shape)
+            for batch in batches:
+                x = _vectors(batch.column("vector"))
+                member = np.argmax(x @ centres.T, axis=1)[:, None] == np.arange(len(centres))
+                total += member.T.astype(np.float64) @ np.rint(x * UNIT).astype(np.float64)
+            return total.ravel()
+
+        sums = summed(vectors.select("vector"), centres.size, "int64", nearest_sums).reshape(centres.shape)
+        moved = np.where(sums.any(axis=1, keepdims=True), sums, centres)
+        moved = moved / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-12)
+        if np.allclose(moved, centres, rtol=0, atol=1e-9):
+            break
+        centres = moved
     return centres
 
 
 def with_topics(docs: DataFrame) -> DataFrame:
     """doc_id, source, lang, text_key, topic and n_tokens of each row of ``docs``."""
-    centres = topic_centres(docs)
+    kept = ("doc_id", "source", "lang", "text_key")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, found = _counts(batch.column("text"))
-            topic = np.argmax(found @ centres.T, axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("doc_id", "source", "lang", "text_key")]
-                + [pa.array(topic, pa.int64()), pa.array(tokens, pa.int64())],
-                names=["doc_id", "source", "lang", "text_key", "topic", "n_tokens"])
+                [batch.column(c) for c in kept]
+                + [pa.array(tokens, pa.int64()), pa.array([x.tobytes() for x in found.astype(np.float32)], pa.binary())],
+                names=[*kept, "n_tokens", "vector"])
 
-    return docs.select(
+    columns = "doc_id long, source string, lang string, text_key long"
+    vectors = stage(docs.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"),
         F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        run, "doc_id long, source string, lang string, text_key long, topic long, n_tokens long")
+        count, f"{columns}, n_tokens long, vector binary"), "word-counts")
+    centres = topic_centres(vectors)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topic = np.argmax(_vectors(batch.column("vector")) @ centres.T, axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c) for c in kept] + [pa.array(topic, pa.int64()), batch.column("n_tokens")],
+                names=[*kept, "topic", "n_tokens"])
+
+    return vectors.mapInArrow(nearest, f"{columns}, topic long, n_tokens long")
 
 
 def smoothed_targets(cells: DataFrame, margin: str, power: float = SMOOTHING) -> DataFrame:

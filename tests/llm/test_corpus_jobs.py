@@ -182,6 +182,14 @@ def test_mixing_meets_targets(spark, docs, texts, nothing):
     assert mixing.sampling_plan(nothing).count() == 0
 
 
+def test_topics_depend_on_all_texts_and_not_on_ids(spark):
+    texts = spark.range(9000).selectExpr("id", "'a' source", "'en' lang", """concat_ws(' ', transform(
+        sequence(1, 20), k -> concat('w', (id % 7) * 20 + pmod(hash(id, k), 40)))) text""")
+    found = [{(r.text_key, r.topic) for r in mixing.with_topics(texts.selectExpr(f"{i} doc_id", "*")).collect()}
+             for i in ("id", "id + 50000", "cast(null as long)")]
+    assert found[0] == found[1] == found[2] and len({topic for _, topic in found[0]}) > 4
+
+
 def test_classifiers_on_held_out_documents(spark, nothing):
     draw = random.Random(4)
     words = ["".join(draw.choices("abcdefgh", k=3)) for _ in range(300)]
