@@ -44,20 +44,28 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which no source, language or topic outweighs the others as much as before."""
-    plan = sampling_plan(docs)
-    left_out = stage(plan.filter(~F.col("sampled")).select("doc_id", "text_key").distinct(), "left-out")
-    return docs.join(left_out, _same_document(docs, left_out), "left_anti")
+    """A sample in which no source, language or topic outweighs the others as much as before. Scarce
+    documents repeat; ``copy`` numbers the copies of each from 0."""
+    cell = ("source", "lang")
+    plan = sampling_plan(docs).filter("copies <> 1").select("doc_id", "text_key", *cell, "copies").distinct()
+    plan = stage(plan, "copies")
+    same = _same_document(docs, plan)
+    for column in cell:
+        same &= docs[column].eqNullSafe(plan[column])
+    copies = F.coalesce(plan["copies"], F.lit(1)).cast("int")
+    numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
+    return docs.join(plan, same, "left").select(*[docs[c] for c in docs.columns], F.explode(numbers).alias("copy"))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their shard and their slot in it; rows that repeat an id and its text
-    share the first one's."""
-    places = shard_documents(docs).groupBy("doc_id", "text_crc32", "size").agg(
+    """The documents with their shard and their slot in it; rows that repeat an id, its text and the
+    number of the copy share the first one's."""
+    places = shard_documents(docs, keep=("copy",)).groupBy("doc_id", "copy", "text_crc32", "size").agg(
         F.min(F.struct("shard", "slot")).alias("place"))
-    places = stage(places.select(F.col("doc_id").alias("_id"), "text_crc32", "place"), "places")
+    places = stage(places.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "text_crc32", "place"), "places")
     crc = F.crc32(F.encode(F.coalesce(docs["text"], F.lit("")), "UTF-8"))
-    same = docs["doc_id"].eqNullSafe(places["_id"]) & (crc == places["text_crc32"])
+    same = (docs["doc_id"].eqNullSafe(places["_id"]) & (docs["copy"] == places["_copy"])
+            & (crc == places["text_crc32"]))
     return docs.join(places, same).select(*[docs[c] for c in docs.columns], "place.shard", "place.slot")
 
 

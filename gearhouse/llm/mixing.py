@@ -2,9 +2,10 @@
 
 Documents are counted in cells of source, language and topic. The cells' token weights are raked:
 scaled to meet the target share of every source, then of every language, then of every topic, over
-and over until all three hold. The probability with which a cell's documents are sampled is in
+and over until all three hold. A cell's rate, the expected copies of each of its documents, is in
 proportion to its weight over its present tokens. Cells that hold the ``WHOLE`` share of tokens with
-the highest rates are taken whole; a scarce topic then costs no other cell its documents.
+the highest rates have rates of one or more: their documents repeat as often as the targets ask, and
+a scarce topic costs no other cell its documents.
 
 Topics come from the texts: nearest of a few centres of hashed word counts.
 """
@@ -29,8 +30,8 @@ SMOOTHING = 0.7
 #: relative to it, and the most looks.
 SWEEPS, TOLERANCE, LOOKS = 4, 0.01, 5
 
-#: Share of the tokens that are in cells taken whole. The sample grows with it, and so does the
-#: shortfall of these cells against their targets.
+#: Share of the tokens that are in cells with rates of one or more. The sample grows with it, and so
+#: do the copies of scarce documents.
 WHOLE = 0.1
 
 TOPICS, TOPIC_WORDS, TOPIC_STEPS = 8, 256, 12
@@ -166,11 +167,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
 def sampling_plan(docs: DataFrame, targets: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, source, lang, text): source, lang, topic, n_tokens,
-    text_key (xxhash64 of the text), probability and ``sampled``.
+    text_key (xxhash64 of the text), probability, ``sampled`` and ``copies``.
+
+    ``copies`` is how often the document is in the sample: the whole part of its cell's rate, and one
+    more with the rest as probability, so that the expected tokens meet every target. ``sampled``
+    tells whether there is any copy, and ``probability`` how likely that was.
 
     ``targets`` gives (value, share) for source, lang or topic; margins without one get
-    ``smoothed_targets``. Whether a document is sampled depends only on its id, text and
-    probability, so repeated rows share their fate. Null sources and languages are values of their
+    ``smoothed_targets``. A document's copies depend only on its id, text and
+    rate, so repeated rows share their fate. Null sources and languages are values of their
     own. Texts without words have no weight to give and are never sampled.
     """
     tagged = stage(with_topics(docs), "topics")
@@ -180,14 +185,15 @@ def sampling_plan(docs: DataFrame, targets: dict[str, DataFrame] | None = None)
     ratio = raked.withColumn("ratio", F.col("weight") / F.col("tokens"))
     most = ratio.agg(F.percentile("ratio", F.lit(1 - WHOLE), F.col("tokens")).alias("most"))
     rates = ratio.join(F.broadcast(most)).select(
-        *[F.col(m).alias(f"_{m}") for m in MARGINS], F.least(F.coalesce(F.try_divide("ratio", "most"), F.lit(1.0)), F.lit(1.0)).alias("rate"))
+        *[F.col(m).alias(f"_{m}") for m in MARGINS], F.coalesce(F.try_divide("ratio", "most"), F.lit(1.0)).alias("rate"))
     same_cell = [tagged[m].eqNullSafe(rates[f"_{m}"]) for m in MARGINS]
     rate = F.when(F.col("n_tokens") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(0.0)
     draw = F.pmod(F.xxhash64("doc_id", "text_key", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
+    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     return tagged.join(rates, same_cell, "left").select(
-        *tagged.columns, rate.alias("probability")).withColumn("sampled", draw < F.col("probability"))
+        *tagged.columns, F.least(rate, F.lit(1.0)).alias("probability"), (copies > 0).alias("sampled"), copies.alias("copies"))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Sampling probability and outcome of all documents under smoothed targets."""
+    """Sampling probability and copies of all documents under smoothed targets."""
     return sampling_plan(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_key")

@@ -87,19 +87,21 @@ def _settle(rows: DataFrame, shards: int) -> DataFrame:
     }).drop("gap", "place", "part", "position", "offset")
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, size, text_crc32, law, shard, slot,
     grown_shard and group_size.
 
     The law is ``rows``: the shards' row counts differ by one at most. ``slot`` numbers a shard's
     rows from 0 without gaps. ``grown_shard`` is null, as this law deals all rows anew for another
     number of shards. ``group_size`` counts the rows with the same text. A null text counts as
-    empty and has no bytes. Repeated rows each get a slot. Other columns are ignored.
+    empty and has no bytes. Repeated rows each get a slot. Columns named in ``keep`` follow the
+    others; the rest are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     rows = stage(docs.select(
         F.col("doc_id").cast("long"), (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("link"))
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("link"), *keep)
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")), "documents")
     groups = rows.groupBy("link").agg(F.count(F.lit(1)).alias("group_size"))
     rows = stage(rows.join(groups, "link"), "grouped")
@@ -108,7 +110,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
         linked = _propagate(linked, quota, shards, step)
     settled = _settle(linked.unionByName(rows.filter("group_size = 1")), shards)
     return settled.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                          F.lit(None).cast("int").alias("grown_shard"), "group_size")
+                          F.lit(None).cast("int").alias("grown_shard"), "group_size", *keep)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,14 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gearhouse.llm import (
     chats, decontaminate, exact_dedup, licenses, mixing, ngram_join, quality, sharding, token_counts, toxicity,
 )
 from gearhouse.llm.components import connected_components
+from gearhouse.llm.staging import stage
 
 DOCS = "doc_id long, text string, lang string, source string, node string, label int"
 
@@ -182,6 +185,26 @@ def test_mixing_meets_targets(spark, docs, texts, nothing):
     assert mixing.sampling_plan(nothing).count() == 0
 
 
+def test_sampled_documents_meet_targets(spark):
+    docs = spark.range(20_000).selectExpr(
+        "id doc_id", "case when id % 100 = 0 then 'rare' when id % 3 = 0 then 'b' else 'a' end source", "'en' lang",
+        "concat_ws(' ', transform(sequence(1, 20), k -> concat('w', pmod(hash(id, k), 50)))) text")
+    shares = {"rare": 0.1, "a": 0.5, "b": 0.4}
+    target = spark.createDataFrame(list(shares.items()), "source string, share double")
+    tokens = {r.source: r.n for r in mixing.sampling_plan(docs, {"source": target}).groupBy("source").agg(
+        F.sum(F.col("n_tokens") * F.col("copies")).alias("n")).collect()}
+    for source, share in shares.items():
+        assert tokens[source] / sum(tokens.values()) == pytest.approx(share, rel=0.06)
+
+
+def test_copies_have_places_of_their_own(spark):
+    docs = spark.range(4000).selectExpr(
+        "id doc_id", "if(id % 200 = 0, 'rare', 'a') source", "'en' lang", "concat('text number ', id) text")
+    found = corpus_pipeline.sharded(spark, stage(corpus_pipeline.mixed(spark, docs, ""), "mixed"), "").collect()
+    assert len({(r.shard, r.slot) for r in found}) == len({(r.doc_id, r.copy) for r in found}) == len(found)
+    assert max(r.copy for r in found) > 0
+
+
 def test_topics_depend_on_all_texts_and_not_on_ids(spark):
     texts = spark.range(9000).selectExpr("id", "'a' source", "'en' lang", """concat_ws(' ', transform(
         sequence(1, 20), k -> concat('w', (id % 7) * 20 + pmod(hash(id, k), 40)))) text""")
