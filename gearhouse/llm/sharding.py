@@ -1,8 +1,10 @@
 """Shards of equal row counts that keep documents with equal texts together.
 
 Balanced label propagation: linked documents start anywhere and move, round by round, to the shard
-that holds most of their neighbours. A shard only takes as many as it has room for, so movers are
-accepted with the probability room / movers. A group larger than the room of one shard gets several.
+that holds most of their neighbours and has room for the rest, or together to another one with room.
+A shard only takes as many as it has room for, so movers are accepted with the probability
+room / movers; the last round accepts all groups that a shard can hold, and what is then too much is
+handed on group by group. A group larger than a shard gets several.
 Unlinked documents fill what is left. Last, each shard hands what it has above its exact quota,
 unlinked documents first, to the shards below theirs.
 
@@ -28,28 +30,42 @@ def _draw(*parts: Column | str) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 40)) / float(1 << 40)
 
 
-def _propagate(linked: DataFrame, quota: int, shards: int, step: int) -> DataFrame:
+def _propagate(linked: DataFrame, quota: int, shards: int, step: int, last: bool) -> DataFrame:
     """One round: ``linked`` (link, doc_id, shard and other columns) with new shards."""
     tallies = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows"))
     tallies = stage(tallies, "tallies")
-    loads = tallies.groupBy("shard").agg((F.lit(quota) - F.sum("rows")).alias("room"))
-    best = Window.partitionBy("link").orderBy(F.desc("rows"), "shard")
+    loads = {r["shard"]: r["rows"] for r in tallies.groupBy("shard").agg(F.sum("rows").alias("rows")).collect()}
+    rooms = [max(0, quota - loads.get(k, 0)) for k in range(shards)]
+    room = F.element_at(F.array(*[F.lit(x).cast("long") for x in rooms]), F.col("shard") + 1)
+    # A shard drawn in proportion to its room.
+    ends = F.array(*[F.lit(float(sum(rooms[:k + 1]))) for k in range(shards - 1)]).cast("array<double>")
+    drawn = _draw("link", F.lit(step)) * float(sum(rooms))
+    other = F.size(F.filter(ends, lambda end: end <= drawn)).cast("int")
+
+    tallies = tallies.withColumn("room", room).withColumn("all", F.sum("rows").over(Window.partitionBy("link")))
+    tallies = tallies.withColumn("fits", F.col("room") >= F.col("all") - F.col("rows"))
+    best = Window.partitionBy("link").orderBy(F.desc("fits"), F.desc("rows"), F.xxhash64("link", "shard"))
     before = best.rowsBetween(Window.unboundedPreceding, -1)
     # No link has more tallies than there are shards, so these windows are short.
-    targets = (tallies.join(F.broadcast(loads), "shard")
-               .withColumn("held", F.coalesce(F.sum(F.col("rows") + F.greatest("room", F.lit(0))).over(before), F.lit(0)))
-               .withColumn("all", F.sum("rows").over(Window.partitionBy("link")))
-               .filter("held < all").groupBy("link").agg(F.sort_array(F.collect_list("shard")).alias("targets")))
+    held = F.coalesce(F.sum(F.col("rows") + F.col("room")).over(before), F.lit(0))
+    ranked = tallies.withColumn("held", held).withColumn("rank", F.row_number().over(best)).groupBy("link").agg(
+        F.first("all").alias("all"), F.max("fits").alias("fits"), F.max(F.when(F.col("rank") == 1, F.col("shard"))).alias("own"),
+        F.sort_array(F.collect_list(F.when(F.col("held") < F.col("all"), F.col("shard")))).alias("several"))
+    whole = F.col("all") <= quota
+    stays = F.col("fits") | (F.col("all") > max(rooms))
+    targets = ranked.select("link", whole.alias("whole"), F.when(~whole, F.col("several")).when(
+        stays, F.array("own")).otherwise(F.array(other)).alias("targets"))
     pick = (F.floor(_draw("link", "doc_id", F.lit(step)) * F.size("targets")) + 1).cast("int")
     wanting = stage(linked.join(targets, "link").withColumn("target", F.when(
         F.array_contains("targets", F.col("shard")), F.col("shard")).otherwise(
         F.element_at("targets", pick))).drop("targets"), "movers")
     movers = wanting.filter("target <> shard").groupBy("target").agg(F.count(F.lit(1)).alias("movers"))
-    accepted = F.broadcast(loads.join(movers, loads["shard"] == movers["target"]).select(
-        "target", (F.greatest("room", F.lit(0)) / F.col("movers")).alias("accepted")))
-    moves = _draw("doc_id", "link", F.lit(-step)) < F.coalesce("accepted", F.lit(0.0))
+    accepted = F.broadcast(movers.select("target", (F.element_at(F.array(
+        *[F.lit(x).cast("long") for x in rooms]), F.col("target") + 1) / F.col("movers")).alias("accepted")))
+    draw = F.when(F.col("whole"), _draw("link", F.lit(-step))).otherwise(_draw("doc_id", "link", F.lit(-step)))
+    moves = (F.col("whole") & F.lit(last)) | (draw < F.coalesce("accepted", F.lit(0.0)))
     return wanting.join(accepted, "target", "left").withColumn(
-        "shard", F.when(moves, F.col("target")).otherwise(F.col("shard"))).drop("target", "accepted")
+        "shard", F.when(moves, F.col("target")).otherwise(F.col("shard"))).drop("target", "accepted", "whole")
 
 
 def _settle(rows: DataFrame, shards: int) -> DataFrame:
@@ -107,7 +123,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS,
     rows = stage(rows.join(groups, "link"), "grouped")
     linked, quota = rows.filter("group_size > 1"), rows.count() // shards
     for step in range(1, rounds + 1):
-        linked = _propagate(linked, quota, shards, step)
+        linked = _propagate(linked, quota, shards, step, step == rounds)
     settled = _settle(linked.unionByName(rows.filter("group_size = 1")), shards)
     return settled.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"), "group_size", *keep)

@@ -171,6 +171,14 @@ def test_shards_are_even_and_keep_copies_together(spark, texts, copies):
     assert len(hot) <= 6 if copies else not hot
 
 
+def test_pairs_stay_together_beside_a_large_group(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", """case when id < 6600 then 'one hot text'
+        when id < 14600 then concat('pair ', id div 2) else concat('single ', id) end text""")
+    found = sharding.shard_documents(docs).filter("group_size = 2").groupBy("text_crc32").agg(
+        F.count_distinct("shard").alias("shards"))
+    assert found.filter("shards > 1").count() <= 2 * sharding.SHARDS
+
+
 def test_mixing_meets_targets(spark, docs, texts, nothing):
     cells = spark.createDataFrame([("a", "en", 0, 80), ("a", "de", 1, 10), ("b", "en", 1, 5), ("b", "de", 0, 5)],
                                   "source string, lang string, topic long, tokens long")
