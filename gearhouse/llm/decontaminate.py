@@ -2,8 +2,8 @@
 
 Benchmark items become TF-IDF vectors over their own words, weighted by how many documents have
 each word. A randomised singular value decomposition of these vectors gives a latent space. Every
-document is read in overlapping passages; passages close to an item in that space are aligned with
-it word by word. An item counts as leaked if nearly all of its words follow in order, or if most of
+document is read in overlapping passages, each distinct word counting once; passages close to an item
+in that space, or with most of its weight whatever stands around it, are aligned with it word by word. An item counts as leaked if nearly all of its words follow in order, or if most of
 them do and its last words, which hold the answer, are there too; so lightly reworded copies count.
 
 The benchmark is the query set: it is taken in blocks of bounded size, each against all documents.
@@ -29,6 +29,8 @@ RANK, OVERSAMPLING, POWER_STEPS = 192, 16, 2
 PASSAGE, STRIDE = 64, 32
 #: Least share of an item's squared weight that a passage must hold, and least latent cosine.
 MIN_WEIGHT, MIN_COSINE = 0.4, 0.4
+#: Share of an item's squared weight, over distinct words, that is enough at any cosine.
+MOST = 0.6
 #: Shares of an item's words found in order: enough alone, or with this share of its last words.
 LEAKED, LEAKED_WITH_ANSWER, ANSWER_WORDS, ANSWER = 0.8, 0.6, 5, 0.8
 
@@ -120,10 +122,17 @@ def common_words_in_order(item: np.ndarray, text: np.ndarray) -> int:
 
 def _search(items: Items, weights: np.ndarray, space: np.ndarray):
     """Hits of the items in each text."""
-    unit = np.stack([np.bincount(x, weights[x], len(weights)) @ space for x in items.words])
+    distinct = [np.unique(x) for x in items.words]
+    unit = np.stack([weights[x] @ space[x] for x in distinct])
     unit = unit / np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
     square = np.append(weights ** 2, 0)
     least = MIN_WEIGHT * min(square[x].sum() for x in items.words)
+    # For each word, the items that have it and its share of their weight.
+    in_item = np.repeat(np.arange(len(distinct)), [len(x) for x in distinct])
+    share = np.concatenate([weights[x] ** 2 / max((weights[x] ** 2).sum(), 1e-12) for x in distinct])
+    by_word = np.argsort(np.concatenate(distinct), kind="stable")
+    in_item, share = in_item[by_word], share[by_word]
+    listed = np.searchsorted(np.concatenate(distinct)[by_word], np.arange(len(weights) + 1))
     projected, unit = (weights[:, None] * space).astype(np.float32), unit.astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,10 +154,16 @@ def _search(items: Items, weights: np.ndarray, space: np.ndarray):
                     count = first[1] - first[0]
                     total = np.concatenate(([0], np.cumsum(count)))
                     at = np.arange(total[-1]) + np.repeat(first[0] - total[:-1], count)
-                    latent = text_sums(projected[number[known[at]]], total)
+                    passage = np.repeat(np.arange(len(a)), count)
+                    passage, word = np.divmod(np.unique(passage * len(weights) + number[known[at]]), len(weights))
+                    latent = text_sums(projected[word], np.searchsorted(passage, np.arange(len(a) + 1)))
                     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
                     cosine = latent @ unit.T
-                    for i, j in zip(*np.nonzero(cosine >= MIN_COSINE)):
+                    length = listed[word + 1] - listed[word]
+                    entry = np.arange(length.sum()) + np.repeat(listed[word] - np.cumsum(length) + length, length)
+                    held = np.bincount(np.repeat(passage, length) * len(unit) + in_item[entry], share[entry],
+                                       cosine.size).reshape(cosine.shape)
+                    for i, j in zip(*np.nonzero((cosine >= MIN_COSINE) | (held >= MOST))):
                         text, item = owner[a[i]], items.words[j]
                         near = number[max(words.first[text], a[i] - len(item)):
                                       min(words.first[text + 1], b[i] + len(item))]
@@ -195,7 +210,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = _items(rows.orderBy("item_id", "text").collect())
         if items.ids:
             weights = _inverse_frequency(texts, items)
-            space = latent_space(spark, items.words, weights)
+            space = latent_space(spark, [np.unique(x) for x in items.words], weights)
             result = result.unionByName(texts.mapInArrow(_search(items, weights, space), _HITS))
     return result
 

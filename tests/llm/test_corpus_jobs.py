@@ -266,6 +266,17 @@ def test_leaks_are_found_even_reworded(spark, nothing):
     assert decontaminate.leaked_items(docs, benchmark.filter("false")).count() == 0
 
 
+def test_leaks_are_found_among_repeated_words(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(2000)]
+    items = [draw.choices(words, k=16) for _ in range(20)] + [["la", "|", *draw.choices(words, k=14)]]
+    around = [["la"] * 60, ["|", "la"] * 30]
+    docs = documents(spark, [(k, " ".join(around[k % 2] + items[k] + around[k % 2])) for k in range(20)]
+                     + [(100 + k, " ".join(draw.choices(words, k=150))) for k in range(60)])
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.leaked_items(docs, benchmark).collect()} == {(k, k) for k in range(20)}
+
+
 def test_snapshots_collapse_to_whole_conversations(spark):
     # Chat turns made up for the test.
     whole = [(0, "user", "hi"), (1, "assistant", "hello <|user|>"), (2, "user", None), (3, None, "x")]
