@@ -23,8 +23,11 @@ def _same_document(docs: DataFrame, found: DataFrame):
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below the toxicity threshold."""
+    """Documents that score below the toxicity threshold. Labels that teach nothing are an error, as
+    every document would score above it."""
     weights = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not weights.any() and not docs.isEmpty():
+        raise ValueError(f"no toxicity labels to learn from in {sf_dir}/labels.parquet")
     return score(docs, weights).filter(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
 
 

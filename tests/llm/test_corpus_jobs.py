@@ -241,6 +241,13 @@ def test_classifiers_on_held_out_documents(spark, nothing):
         assert {r.score for r in score(docs, labels.filter("false")).collect()} == {0.5}
 
 
+def test_no_labels_are_an_error(spark, docs, nothing, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    with pytest.raises(ValueError, match="no toxicity labels"):
+        corpus_pipeline.without_toxic(spark, docs, str(tmp_path))
+    assert corpus_pipeline.without_toxic(spark, nothing, str(tmp_path)).count() == 0
+
+
 def test_sections_share_the_tokens_of_the_whole_text(spark, nothing):
     ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, b" a": 257, b" ab": 258}
     rows = [(1, "ab ab\nñ ab"), (2, None), (3, "\n\n"), (4, "ab ab ab")]
