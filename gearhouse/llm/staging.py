@@ -8,23 +8,41 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearhouse.session import ensure_checkpoint_dir
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A folder under the session's checkpoint folder that no other table has."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/gearhouse-llm/{label}-{uuid.uuid4().hex}"
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet under the session's checkpoint folder and read back."""
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/gearhouse-llm/{label}-{uuid.uuid4().hex}"
+    path = new_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def learns_from(doc_id: Column, folds: int, held_out: int) -> Column:
-    """Whether labels of a document may be learnt from: its crc32 fold is not the held-out one."""
-    return ~is_held_out(doc_id, folds, held_out)
+class Rewritten:
+    """A staged table that each step of a job replaces. The version before is removed once the next
+    one is complete, so the job holds two at most."""
+
+    def __init__(self, label: str):
+        self.label, self.path = label, None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        path, before = new_folder(spark, self.label), self.path
+        df.write.parquet(path)
+        self.path = path
+        if before:
+            old = spark._jvm.org.apache.hadoop.fs.Path(before)
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        return spark.read.schema(df.schema).parquet(path)
 
 
 def is_held_out(doc_id: Column, folds: int, held_out: int) -> Column:
