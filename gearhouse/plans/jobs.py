@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearhouse.operators import analytics as A
-from gearhouse.operators import history, reports, star
+from gearhouse.operators import baskets, history, loyalty, reports, star
 from gearhouse.plans import quality as Q
 from gearhouse.plans import silver as S
 from gearhouse.plans import warehouse as W
+from gearhouse.plans.answers import write_answers
+from gearhouse.plans.increments import StoredSales
 from gearhouse.plans.merge import CurrentSalesTable
 from gearhouse.session import DEFAULT_AS_OF, new_run_dir
 from gearhouse.sources.bronze import load_bronze, status_frame
@@ -143,6 +145,20 @@ def sales_by_country(spark, source_dir):
     return A.sales_by_country(wh.fact, wh.dim_customers)
 
 
+def products_bought_together(spark, source_dir):
+    silver = _wh(spark, source_dir).silver
+    return baskets.products_bought_together(silver.sales, silver.products)
+
+
+def customer_retention(spark, source_dir):
+    return loyalty.customer_retention(_wh(spark, source_dir).fact)
+
+
+def customer_reorder_scores(spark, source_dir, cutoff: _dt.date = _dt.date(2024, 10, 1)):
+    wh = _wh(spark, source_dir)
+    return loyalty.customer_reorder_scores(wh.silver.sales, wh.raw.customers, cutoff)
+
+
 # Data-quality checks.
 
 def raw_customer_duplicate_ids(spark, source_dir):
@@ -335,9 +351,9 @@ def bronze_ingest_restart(spark, source_dir, target: str | None = None):
     return status_frame(spark, load_bronze(spark, raw, target))
 
 
-def _bronze_run(spark, source_dir) -> tuple[str, W.Extracts]:
+def _bronze_run(spark, raw: W.Extracts) -> tuple[str, W.Extracts]:
     target = new_run_dir(spark, "warehouse")
-    statuses = load_bronze(spark, _wh(spark, source_dir).raw, f"{target}/bronze")
+    statuses = load_bronze(spark, raw, f"{target}/bronze")
     failed = [s.source for s in statuses if s.status != "loaded"]
     if failed:
         raise RuntimeError(f"bronze load failed for {failed}")
@@ -346,19 +362,39 @@ def _bronze_run(spark, source_dir) -> tuple[str, W.Extracts]:
 
 def silver_build(spark, source_dir):
     """Bronze then silver in a new run folder; one row count per silver table."""
-    target, bronze = _bronze_run(spark, source_dir)
+    target, bronze = _bronze_run(spark, _wh(spark, source_dir).raw)
     counts = W.silver_build(spark, bronze, f"{target}/silver", DEFAULT_AS_OF)
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def _gold_run(spark, raw: W.Extracts) -> tuple[str, list[tuple[str, int]]]:
+    """(run folder, rows per gold table) of a build from bronze to gold."""
+    target, bronze = _bronze_run(spark, raw)
+    W.silver_build(spark, bronze, f"{target}/silver", DEFAULT_AS_OF)
+    return target, W.gold_build(spark, W.read_silver(spark, f"{target}/silver"), f"{target}/gold")
+
+
 def gold_build(spark, source_dir):
     """Bronze, silver and gold in a new run folder; one row count per gold table."""
-    target, bronze = _bronze_run(spark, source_dir)
-    W.silver_build(spark, bronze, f"{target}/silver", DEFAULT_AS_OF)
-    counts = W.gold_build(spark, W.read_silver(spark, f"{target}/silver"), f"{target}/gold")
+    _, counts = _gold_run(spark, _wh(spark, source_dir).raw)
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def warehouse_analytics(spark, source_dir):
+    """Store the gold tables, then answer every business question from them; one row per answer."""
+    target, _ = _gold_run(spark, _wh(spark, source_dir).raw)
+    return write_answers(spark, W.read_gold(spark, f"{target}/gold"), f"{target}/answers")
+
+
+def warehouse_incremental_refresh(spark, source_dir, cutoff: _dt.datetime = _dt.datetime(2024, 12, 1, tzinfo=_dt.timezone.utc)):
+    """Build a warehouse from the lines extracted before ``cutoff``, then add the others to it; one
+    row per order month that changed."""
+    raw = _wh(spark, source_dir).raw
+    early = raw.sales.filter(F.col("extract_time") < F.lit(cutoff))
+    target, _ = _gold_run(spark, W.Extracts.from_sources({**raw.by_source(), SALES: early}))
+    return StoredSales(spark, target).refresh(raw.sales)
+
+
 def warehouse_refresh(spark, source_dir):
     """The whole warehouse, extracts to reports, in a new run folder; one row per table."""
     raw = _wh(spark, source_dir).raw

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The extracts describe the business as of this day; reports and date checks use it as "today".
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
@@ -70,6 +70,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint folder and read back, for results that a job
+    reads several times."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/gearhouse-{label}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Folder under which runs write their layer tables.
 

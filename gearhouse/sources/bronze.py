@@ -162,11 +162,13 @@ def load_sources(spark: SparkSession, sources: Mapping[str, Callable[[], DataFra
 
 
 def ingest_csv_sources(spark: SparkSession, manifest: Mapping[str, str],
-                       target: str) -> list[LoadStatus]:
-    """Load CSV extracts, given as source name -> path, into bronze under ``target``."""
+                       target: str, multi_line: bool = False) -> list[LoadStatus]:
+    """Load CSV extracts, given as source name -> path (a file or a folder of files), into bronze
+    under ``target``. ``multi_line`` is for extracts whose text holds line breaks; each file is then
+    read by one task, so large extracts should come as several files."""
     return load_sources(
         spark,
-        {name: (lambda n=name, p=path: conform_schema(read_csv_source(spark, p), n))
+        {name: (lambda n=name, p=path: conform_schema(read_csv_source(spark, p, multi_line), n))
          for name, path in manifest.items()},
         target,
     )
@@ -176,6 +178,21 @@ def status_frame(spark: SparkSession, statuses: list[LoadStatus]) -> DataFrame:
     return spark.createDataFrame([(s.source, s.status, s.rows) for s in statuses], STATUS_SCHEMA)
 
 
+def load_report(spark: SparkSession, statuses: list[LoadStatus]) -> DataFrame:
+    """``status_frame`` with the NULLs of each written table, all columns together, so that a file
+    whose fields went missing or whose dates didn't parse stands out. A failed source has none."""
+    out = status_frame(spark, [s for s in statuses if not s.location]).withColumn(
+        "null_values", F.lit(0).cast("long"))
+    for s in statuses:
+        if s.location:
+            stored = spark.read.parquet(s.location)
+            nulls = sum((F.count_if(F.col(c).isNull()) for c in stored.columns), F.lit(0).cast("long"))
+            out = out.unionByName(stored.agg(nulls.alias("null_values")).select(
+                F.lit(s.source).alias("source"), F.lit(s.status).alias("status"),
+                F.lit(s.rows).cast("long").alias("rows"), "null_values"))
+    return out
+
+
 def scan_table(spark: SparkSession, location: str, columns=None) -> DataFrame:
     """Read a stored layer table, whole or only ``columns`` (pruned at the scan)."""
     df = spark.read.parquet(location)

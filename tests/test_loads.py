@@ -10,7 +10,7 @@ from gearhouse.plans import warehouse as W
 from gearhouse.session import warehouse_root
 from gearhouse.sources import bronze as B
 from gearhouse.sources.extracts import (
-    CUSTOMERS, SALES, SOURCE_NAMES, conform_schema, read_csv_source, read_parquet_extracts,
+    CATEGORIES, CUSTOMERS, SALES, SOURCE_NAMES, conform_schema, read_csv_source, read_parquet_extracts,
 )
 
 
@@ -124,6 +124,22 @@ def test_csv_manifest_reports_a_bad_file_and_loads_the_rest(spark, scratch):
     assert sorted(r.id for r in stored.collect()) == ["CP_SB", "CP_TN"]
 
 
+def test_csv_records_that_span_lines(spark, scratch):
+    folder = target(scratch, "csv-lines")
+    os.makedirs(folder)
+    # A made-up category lookup with quotes, a comma and a line break inside its fields.
+    path = os.path.join(folder, "PX_CAT_G1V2.csv")
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        f.write('Id,CAT,subcat,MAINTENANCE\nCP_TN,"Camping, ""light""","Tents\nand tarps", Yes \nCP_SB,,n/a,""\n')
+    statuses = B.ingest_csv_sources(spark, {CATEGORIES: path, "erp_loc_a101": f"{folder}/missing.csv"},
+                                    target(scratch, "csv-lines-bronze"), multi_line=True)
+    stored = spark.read.parquet(statuses[0].location)
+    assert sorted(map(tuple, stored.collect())) == [
+        ("CP_SB", None, "n/a", None), ("CP_TN", 'Camping, "light"', "Tents\nand tarps", " Yes ")]
+    assert sorted(map(tuple, B.load_report(spark, statuses).collect())) == [
+        ("erp_loc_a101", "failed", 0, 0), (CATEGORIES, "loaded", 2, 2)]
+
+
 @pytest.mark.parametrize("master, folder, accepted", [
     ("yarn", "spark-warehouse", False), ("local[2]", "spark-warehouse", True), ("yarn", "shared", True)])
 def test_default_warehouse_is_refused_on_a_cluster(master, folder, accepted):
