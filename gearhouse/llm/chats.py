@@ -25,9 +25,10 @@ def _chunk() -> Column:
 
 def _prefixes(turns: DataFrame) -> DataFrame:
     """(conv_id, turn, n, a, b) for each turn number: turns so far and their 128-bit identity."""
+    gaps = [F.col(c).isNull() for c in ("turn", "role", "text")]  # a hash passes over nulls
     steps = turns.groupBy("conv_id", "turn").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("turn", "role", "text")).alias("a"),
-        F.bit_xor(F.xxhash64("text", "role", "turn", F.lit(1))).alias("b")).withColumn("chunk", _chunk())
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("turn", "role", "text", *gaps)).alias("a"),
+        F.bit_xor(F.xxhash64("text", "role", "turn", *gaps, F.lit(1))).alias("b")).withColumn("chunk", _chunk())
     steps = stage(steps, "steps")
     whole = steps.groupBy("conv_id", "chunk").agg(F.sum("n").alias("n0"), F.bit_xor("a").alias("a0"), F.bit_xor("b").alias("b0"))
     earlier = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,15 +2,18 @@
 
 Benchmark items become TF-IDF vectors over their own words, weighted by how many documents have
 each word. A randomised singular value decomposition of these vectors gives a latent space. Every
-document is read in overlapping passages, each distinct word counting once; passages close to an item
-in that space, or with most of its weight whatever stands around it, are aligned with it word by word. An item counts as leaked if nearly all of its words follow in order, or if most of
+document is read in overlapping passages, each distinct word counting once. Passages close to an item, or a
+piece of one, in that space, or with most of its weight whatever stands around it, are aligned with the
+whole item word by word. An item counts as leaked if nearly all of its words follow in order, or if most of
 them do and its last words, which hold the answer, are there too; so lightly reworded copies count.
 
-The benchmark is the query set: it is taken in blocks of bounded size, each against all documents.
+The benchmark is the query set: it is taken in blocks of bounded size, several of them in one pass over
+the documents.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,11 +25,13 @@ from pyspark.sql import functions as F
 from gearhouse.llm.arraysums import summed
 from gearhouse.llm.wordhash import blocks, text_sums
 
-#: Benchmark items, and words of them, searched at a time.
-BLOCK_ITEMS = 512
+#: Pieces of benchmark items in a block, and blocks searched in one pass over the documents.
+BLOCK_PIECES, PASS_BLOCKS = 512, 8
 RANK, OVERSAMPLING, POWER_STEPS = 192, 16, 2
 #: Words of a passage and words between the starts of two.
 PASSAGE, STRIDE = 64, 32
+#: Most words in a piece of an item that is longer than a passage; each lies in one passage for the most part.
+PIECE = 48
 #: Least share of an item's squared weight that a passage must hold, and least latent cosine.
 MIN_WEIGHT, MIN_COSINE = 0.4, 0.4
 #: Share of an item's squared weight, over distinct words, that is enough at any cosine.
@@ -39,16 +44,14 @@ _HITS = "doc_id long, text_key long, item_id long, cosine double, shared double,
 
 @dataclass
 class Items:
-    """A block of benchmark items as numbers of their words in a sorted vocabulary."""
+    """A block of benchmark items as numbers of their words in a sorted vocabulary. ``pieces`` are
+    what is searched, ``item_of`` the number of each one's item."""
 
     ids: list[int]
     vocabulary: np.ndarray
     words: list[np.ndarray]
-
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """Vocabulary number of each word, or -1."""
-        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[at] == hashes, at, -1)
+    pieces: list[np.ndarray]
+    item_of: list[int]
 
 
 def _items(rows: list) -> Items:
@@ -57,19 +60,28 @@ def _items(rows: list) -> Items:
         hashes += np.split(words.hashes, words.first[1:-1])
     full = [(r["item_id"], h) for r, h in zip(rows, hashes) if len(h)]
     vocabulary = np.unique(np.concatenate([h for _, h in full])) if full else np.zeros(0, np.uint64)
-    return Items([i for i, _ in full], vocabulary, [np.searchsorted(vocabulary, h) for _, h in full])
+    words = [np.searchsorted(vocabulary, h) for _, h in full]
+    cut = [(k, piece) for k, x in enumerate(words)
+           for piece in np.array_split(x, 1 if len(x) <= PASSAGE else -(-len(x) // PIECE))]
+    return Items([i for i, _ in full], vocabulary, words, [piece for _, piece in cut], [k for k, _ in cut])
+
 
+def _number(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Place of each word in the sorted ``vocabulary``, or -1."""
+    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    return np.where(vocabulary[at] == hashes, at, -1)
 
-def _inverse_frequency(docs: DataFrame, items: Items) -> np.ndarray:
+
+def _inverse_frequency(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """log(1 + documents / documents with the word) for each word of the vocabulary."""
-    size = len(items.vocabulary)
+    size = len(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(size + 1, np.int64)
         for batch in batches:
             total[size] += len(batch)
             for _, words in blocks(batch.column("text")):
-                number = items.lookup(words.hashes)
+                number = _number(vocabulary, words.hashes)
                 known = number >= 0
                 pairs = np.unique(words.owner()[known] * size + number[known])
                 total[:size] += np.bincount(pairs % size, minlength=size)
@@ -122,12 +134,12 @@ def common_words_in_order(item: np.ndarray, text: np.ndarray) -> int:
 
 def _search(items: Items, weights: np.ndarray, space: np.ndarray):
     """Hits of the items in each text."""
-    distinct = [np.unique(x) for x in items.words]
+    distinct = [np.unique(x) for x in items.pieces]
     unit = np.stack([weights[x] @ space[x] for x in distinct])
     unit = unit / np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
     square = np.append(weights ** 2, 0)
-    least = MIN_WEIGHT * min(square[x].sum() for x in items.words)
-    # For each word, the items that have it and its share of their weight.
+    least = MIN_WEIGHT * min(square[x].sum() for x in items.pieces)
+    # For each word, the pieces that have it and its share of their weight.
     in_item = np.repeat(np.arange(len(distinct)), [len(x) for x in distinct])
     share = np.concatenate([weights[x] ** 2 / max((weights[x] ** 2).sum(), 1e-12) for x in distinct])
     by_word = np.argsort(np.concatenate(distinct), kind="stable")
@@ -140,7 +152,7 @@ def _search(items: Items, weights: np.ndarray, space: np.ndarray):
         for batch in batches:
             hits: dict[tuple[int, int], tuple] = {}
             for low, words in blocks(batch.column("text")):
-                number, owner = items.lookup(words.hashes), words.owner()
+                number, owner = _number(items.vocabulary, words.hashes), words.owner()
                 mass = np.concatenate(([0], np.cumsum(square[number])))
                 start = np.concatenate([np.arange(a, max(b - PASSAGE + STRIDE, a + 1), STRIDE)
                                         for a, b in zip(words.first, words.first[1:]) if b > a]
@@ -164,7 +176,10 @@ def _search(items: Items, weights: np.ndarray, space: np.ndarray):
                     held = np.bincount(np.repeat(passage, length) * len(unit) + in_item[entry], share[entry],
                                        cosine.size).reshape(cosine.shape)
                     for i, j in zip(*np.nonzero((cosine >= MIN_COSINE) | (held >= MOST))):
-                        text, item = owner[a[i]], items.words[j]
+                        text, number_of_item = owner[a[i]], items.item_of[j]
+                        item, key = items.words[number_of_item], (low + int(text), number_of_item)
+                        if len(item) > PASSAGE and hits.get(key, (0,))[0] >= LEAKED:
+                            continue  # one piece was enough to find it
                         near = number[max(words.first[text], a[i] - len(item)):
                                       min(words.first[text + 1], b[i] + len(item))]
                         present[near] = True  # in whatever order
@@ -179,7 +194,6 @@ def _search(items: Items, weights: np.ndarray, space: np.ndarray):
                         answer = common_words_in_order(last, near) / len(last)
                         if shared >= LEAKED or answer >= ANSWER:
                             hit = (shared, float(cosine[i, j]), answer, -int(a[i] - words.first[text]))
-                            key = (low + int(text), int(j))
                             hits[key] = max(hits.get(key, hit), hit)
             rows = pa.array([text for text, _ in hits], pa.int64())
             shared, cosine, answer, word = zip(*hits.values()) if hits else ([], [], [], [])
@@ -191,6 +205,15 @@ def _search(items: Items, weights: np.ndarray, space: np.ndarray):
     return run
 
 
+def _in_turn(searches: list):
+    """All ``searches`` over each batch."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for search in searches:
+                yield from search(iter([batch]))
+    return run
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text) and item of ``benchmark`` (item_id, text)
     whose text it holds: doc_id, text_key (xxhash64 of the text), item_id, cosine of the best
@@ -202,16 +225,24 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"),
                         F.xxhash64("text").alias("text_key"))
-    n_blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
+    items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).distinct()
+    pieces = items.agg(F.sum(F.ceil(F.size(F.split("text", r"\s+")) / PIECE))).first()[0] or 0
+    n_blocks = max(1, -(-pieces // BLOCK_PIECES))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     result = spark.createDataFrame([], _HITS)
-    for block in range(n_blocks):
-        rows = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).filter(
-            F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        items = _items(rows.orderBy("item_id", "text").collect())
-        if items.ids:
-            weights = _inverse_frequency(texts, items)
-            space = latent_space(spark, [np.unique(x) for x in items.words], weights)
-            result = result.unionByName(texts.mapInArrow(_search(items, weights, space), _HITS))
+    for first in range(0, n_blocks, PASS_BLOCKS):
+        rows = items.select("item_id", "text", block.alias("block")).filter(
+            F.col("block").between(first, first + PASS_BLOCKS - 1)).orderBy("block", "item_id", "text").collect()
+        taken = [_items(list(group)) for _, group in itertools.groupby(rows, lambda r: r["block"])]
+        taken = [x for x in taken if x.ids]
+        if taken:
+            vocabulary = np.unique(np.concatenate([x.vocabulary for x in taken]))
+            weights = _inverse_frequency(texts, vocabulary)
+            searches = []
+            for x in taken:
+                own = weights[np.searchsorted(vocabulary, x.vocabulary)]
+                searches.append(_search(x, own, latent_space(spark, [np.unique(p) for p in x.pieces], own)))
+            result = result.unionByName(texts.mapInArrow(_in_turn(searches), _HITS))
     return result
 
 

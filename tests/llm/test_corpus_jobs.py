@@ -213,6 +213,14 @@ def test_copies_have_places_of_their_own(spark):
     assert max(r.copy for r in found) > 0
 
 
+def test_stages_replace_columns_of_the_same_names(spark):
+    docs = spark.range(300).selectExpr("id doc_id", "'a' source", "'en' lang", "concat('text number ', id) text",
+                                       "'x' copy", "'x' shard", "'x' Slot", "'x' place", "'x' copies")
+    found = corpus_pipeline.sharded(spark, stage(corpus_pipeline.mixed(spark, docs, ""), "mixed"), "")
+    assert found.columns == ["doc_id", "source", "lang", "text", "place", "copies", "copy", "shard", "slot"]
+    assert found.filter("shard < 40 and slot >= 0 and copy >= 0").count() == found.count() > 0
+
+
 def test_topics_depend_on_all_texts_and_not_on_ids(spark):
     texts = spark.range(9000).selectExpr("id", "'a' source", "'en' lang", """concat_ws(' ', transform(
         sequence(1, 20), k -> concat('w', (id % 7) * 20 + pmod(hash(id, k), 40)))) text""")
