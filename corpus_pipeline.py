@@ -22,6 +22,10 @@ def _same_document(docs: DataFrame, found: DataFrame):
     return docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_key"])
 
 
+def _columns(docs: DataFrame, *but: str) -> list:
+    return [docs[c] for c in docs.columns if c.lower() not in but]
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold. Labels that teach nothing are an error, as
     every document would score above it."""
@@ -48,7 +52,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample in which no source, language or topic outweighs the others as much as before. Scarce
-    documents repeat; ``copy`` numbers the copies of each from 0."""
+    documents repeat; ``copy`` numbers the copies of each from 0, in place of any column of that name."""
     cell = ("source", "lang")
     plan = sampling_plan(docs).filter("copies <> 1").select("doc_id", "text_key", *cell, "copies").distinct()
     plan = stage(plan, "copies")
@@ -57,19 +61,20 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         same &= docs[column].eqNullSafe(plan[column])
     copies = F.coalesce(plan["copies"], F.lit(1)).cast("int")
     numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
-    return docs.join(plan, same, "left").select(*[docs[c] for c in docs.columns], F.explode(numbers).alias("copy"))
+    return docs.join(plan, same, "left").select(*_columns(docs, "copy"), F.explode(numbers).alias("copy"))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their shard and their slot in it; rows that repeat an id, its text and the
-    number of the copy share the first one's."""
+    number of the copy share the first one's. Columns named ``shard`` or ``slot`` are replaced."""
     places = shard_documents(docs, keep=("copy",)).groupBy("doc_id", "copy", "text_crc32", "size").agg(
         F.min(F.struct("shard", "slot")).alias("place"))
     places = stage(places.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "text_crc32", "place"), "places")
     crc = F.crc32(F.encode(F.coalesce(docs["text"], F.lit("")), "UTF-8"))
     same = (docs["doc_id"].eqNullSafe(places["_id"]) & (docs["copy"] == places["_copy"])
             & (crc == places["text_crc32"]))
-    return docs.join(places, same).select(*[docs[c] for c in docs.columns], "place.shard", "place.slot")
+    return docs.join(places, same).select(*_columns(docs, "shard", "slot"),
+                                           *[places["place"][c].alias(c) for c in ("shard", "slot")])
 
 
 STAGES = [
