@@ -27,9 +27,11 @@ def test_items_of_any_length_equal_brute_force(spark, monkeypatch, sizes):
     for i, text in enumerate(texts):
         as_numbers = np.array([number[w] for w in text])
         for j, item in enumerate(items):
-            # Words of short items turn up in order somewhere in a long text, so only near ones count.
             if len(set(text) & set(item)) > 0.6 * len(set(item)):
-                share = decontaminate.common_words_in_order(np.array([number[w] for w in item]), as_numbers) / len(item)
+                # A long text holds the words of a short item somewhere, in order, so only near ones count.
+                wanted, size = np.array([number[w] for w in item]), len(item)
+                share = max(decontaminate.common_words_in_order(wanted, as_numbers[k:k + 3 * size])
+                            for k in range(0, len(text), size)) / size
                 if share >= decontaminate.LEAKED:
                     expected.add((i, j))
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
