@@ -1,8 +1,10 @@
-"""Which customers come back: retention by cohort, and scores for who will order again."""
+"""Which customers come back: retention by cohort, scores for who will order again, and customers
+ranked by recency, frequency and value."""
 
 from __future__ import annotations
 
 import datetime as _dt
+from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -10,6 +12,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gearhouse.operators.keys import number_rows
+from gearhouse.session import written_once
+
 
 def customer_retention(fact: DataFrame) -> DataFrame:
     """Customers and sales of each monthly cohort in its first and every later month.
@@ -93,3 +98,36 @@ def customer_reorder_scores(sales: DataFrame, customers: DataFrame, cutoff: _dt.
         scored = model.transform(known).withColumn("score", vector_to_array("probability")[1])
     return scored.join(_ordering(lines, now, _day(cutoff, AHEAD)), "customer_id", "left").select(
         "customer_id", "orders_before", (zero > 0).alias("reordered"), "score")
+
+
+#: Scores run from 1 to this.
+SCORES = 5
+
+
+def _score(customers: DataFrame, measure: str) -> Column:
+    """1 for the fifth of the customers with the lowest ``measure`` up to 5 for the highest, ties by
+    customer_key; sizes differ by one at most.
+
+    Customers are ranked by a sort over all tasks. Only the last one of each fifth comes back, and every
+    customer is then compared with those four.
+    """
+    ranked = number_rows(customers.select(measure, "customer_key"), [measure, "customer_key"], "__rank")
+    total = ranked.count()
+    sizes = [total // SCORES + (k < total % SCORES) for k in range(SCORES)]
+    ends = [end for end in accumulate(sizes) if end < total]
+    last = ranked.filter(F.col("__rank").isin(ends)).orderBy("__rank").collect()
+    above = [F.struct(measure, "customer_key") > F.struct(F.lit(r[measure]).alias(measure), F.lit(r["customer_key"]).alias("customer_key"))
+             for r in last]
+    return sum((x.cast("int") for x in above), F.lit(1))
+
+
+def customer_rfm_scores(fact: DataFrame) -> DataFrame:
+    """Each customer's last order, orders and spend, scored from 1 to 5 by recency, frequency and
+    value."""
+    orders = fact.filter("order_date is not null and customer_key is not null").groupBy("customer_key", "order_number").agg(
+        F.max("order_date").alias("last"), F.sum("sales_amount").alias("sales"))
+    customers = written_once(orders.groupBy("customer_key").agg(
+        F.max("last").alias("last_order"), F.count("order_number").alias("orders"),
+        F.coalesce(F.sum("sales"), F.lit(0)).cast("long").alias("spend")), "customer-values")
+    return customers.select("*", *[_score(customers, measure).alias(f"{name}_score") for measure, name in (
+        ("last_order", "recency"), ("orders", "frequency"), ("spend", "value"))])
