@@ -175,15 +175,17 @@ def _search(items: Items, weights: np.ndarray, space: np.ndarray):
                     entry = np.arange(length.sum()) + np.repeat(listed[word] - np.cumsum(length) + length, length)
                     held = np.bincount(np.repeat(passage, length) * len(unit) + in_item[entry], share[entry],
                                        cosine.size).reshape(cosine.shape)
-                    for i, j in zip(*np.nonzero((cosine >= MIN_COSINE) | (held >= MOST))):
-                        text, number_of_item = owner[a[i]], items.item_of[j]
-                        item, key = items.words[number_of_item], (low + int(text), number_of_item)
+                    close = np.nonzero((cosine >= MIN_COSINE) | (held >= MOST))
+                    text = owner[a[close[0]]]
+                    bounds = a[close[0]], b[close[0]], words.first[text], words.first[text + 1]
+                    for i, j, text, low_word, high_word, first_word, end_word in zip(*(x.tolist() for x in (*close, text, *bounds))):
+                        number_of_item = items.item_of[j]
+                        item, key = items.words[number_of_item], (low + text, number_of_item)
                         if len(item) > PASSAGE and hits.get(key, (0,))[0] >= LEAKED:
                             continue  # one piece was enough to find it
-                        near = number[max(words.first[text], a[i] - len(item)):
-                                      min(words.first[text + 1], b[i] + len(item))]
+                        near = number[max(first_word, low_word - len(item)):min(end_word, high_word + len(item))]
                         present[near] = True  # in whatever order
-                        enough = present[item].mean() >= LEAKED_WITH_ANSWER
+                        enough = np.count_nonzero(present[item]) / len(item) >= LEAKED_WITH_ANSWER
                         present[near] = False
                         if not enough:
                             continue
@@ -193,7 +195,7 @@ def _search(items: Items, weights: np.ndarray, space: np.ndarray):
                         last = item[-ANSWER_WORDS:]
                         answer = common_words_in_order(last, near) / len(last)
                         if shared >= LEAKED or answer >= ANSWER:
-                            hit = (shared, float(cosine[i, j]), answer, -int(a[i] - words.first[text]))
+                            hit = (shared, float(cosine[i, j]), answer, first_word - low_word)
                             hits[key] = max(hits.get(key, hit), hit)
             rows = pa.array([text for text, _ in hits], pa.int64())
             shared, cosine, answer, word = zip(*hits.values()) if hits else ([], [], [], [])
