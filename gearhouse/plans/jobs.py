@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearhouse.operators import analytics as A
-from gearhouse.operators import baskets, cubes, history, loyalty, reports, star
+from gearhouse.operators import baskets, cubes, history, loyalty, people, reports, star
 from gearhouse.plans import quality as Q
 from gearhouse.plans import silver as S
 from gearhouse.plans import warehouse as W
@@ -163,6 +163,11 @@ def customer_rfm_scores(spark, source_dir):
     return loyalty.customer_rfm_scores(_wh(spark, source_dir).fact)
 
 
+def duplicate_customers(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return people.duplicate_customers(S.silver_customers_deduped(wh.bronze.customers), wh.silver.demographics)
+
+
 def sales_cube(spark, source_dir):
     wh = _wh(spark, source_dir)
     return cubes.sales_cube(wh.fact, wh.dim_customers, wh.dim_products)
