@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gearhouse.llm.hotkeys import lookup
 from gearhouse.llm.staging import stage
+from gearhouse.session import warehouse_root
 
 BUCKETS = 64
 
@@ -25,10 +27,17 @@ def text_digest(text: Column) -> Column:
 
 
 class DigestIndex:
-    """The table ``name`` with text_sha256 and keep_id, the document that first had the text."""
+    """The table ``name`` with text_sha256 and keep_id, the document that first had the text.
+
+    It lies under the warehouse folder, where any later session finds it again by its name; ``buckets``
+    must be the same each time.
+    """
 
     def __init__(self, spark: SparkSession, name: str, buckets: int = BUCKETS):
         self.spark, self.name, self.buckets = spark, name, buckets
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` (text_sha256 STRING, keep_id BIGINT) USING parquet "
+                  f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS "
+                  f"LOCATION '{warehouse_root(spark)}/gearhouse-digests/{name}'")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -36,18 +45,18 @@ class DigestIndex:
     def append(self, digests: DataFrame) -> None:
         """Add the digests (text_sha256, doc_id) that are new, each with its smallest doc_id."""
         new = digests.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"))
-        if self.spark.catalog.tableExists(self.name):
-            new = new.join(self.read().select("text_sha256").hint("merge"), "text_sha256", "left_anti")
+        new = new.join(self.read().select("text_sha256").hint("merge"), "text_sha256", "left_anti")
         (new.repartition(self.buckets, "text_sha256").write.format("parquet").mode("append")
          .bucketBy(self.buckets, "text_sha256").sortBy("text_sha256").saveAsTable(self.name))
 
 
 def deduplicate(digests: DataFrame, index: DigestIndex) -> DataFrame:
-    """What ``index`` says of each row of ``digests`` (doc_id, text_sha256), all loaded before:
-    keep_id, group_size (rows of ``digests`` with the same text) and kept."""
+    """What ``index`` says of each row of ``digests`` (doc_id, text_sha256), a stored table whose texts
+    were all loaded before: keep_id, group_size (rows of ``digests`` with the same text) and kept.
+    The rows of a text with very many copies stay spread over all tasks."""
     sizes = digests.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"))
-    groups = sizes.join(index.read(), "text_sha256")
-    return digests.join(groups, "text_sha256").select(
+    groups = stage(sizes.join(index.read(), "text_sha256"), "digest-groups")
+    return lookup(digests, groups, ["text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256")
 

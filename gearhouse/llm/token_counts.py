@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +24,30 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Runs of white space too long for the look-ahead in ``SPLIT``, which needs memory for each character.
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 def load_ranks(path: str) -> dict[bytes, int]:
     """Byte strings of a .tiktoken vocabulary file with their ids."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def encode_whole(text: str, encoding: tiktoken.Encoding, spaces: tiktoken.Encoding) -> np.ndarray:
+    """The tokens of ``text``, whose long runs of white space are encoded by ``spaces``.
+
+    ``SPLIT`` makes one piece of a run, less its last character if more text follows, so encoding that
+    piece apart gives the same tokens.
+    """
+    parts, at = [], 0
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at:run.start()]), spaces.encode_to_numpy(text[run.start():end])]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:])])
+
+
 def attribute_tokens(token_ends: np.ndarray, section_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(tokens, tokens that cross an edge) of each section; all ends are ascending byte offsets.
 
@@ -55,7 +74,8 @@ def section_tokens(docs: DataFrame, ranks: dict[bytes, int], separator: str = "\
     mark = ord(separator)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoding, spaces = (tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+                            for split in (SPLIT, r"\s+"))
         lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         lengths[list(ranks.values())] = [len(token) for token in ranks]
         for batch in batches:
@@ -68,7 +88,7 @@ def section_tokens(docs: DataFrame, ranks: dict[bytes, int], separator: str = "\
                     ends = np.append(ends, len(data))
                 chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[ends]
                 first = np.concatenate(([0], chars[:-1]))
-                token_ends = np.cumsum(lengths[encoding.encode_to_numpy(text)])
+                token_ends = np.cumsum(lengths[encode_whole(text, encoding, spaces)])
                 rows.append(np.full(len(ends), i))
                 columns.append((np.arange(len(ends)), first, chars - first,
                                 *attribute_tokens(token_ends, ends)))
