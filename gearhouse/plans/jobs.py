@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearhouse.operators import analytics as A
-from gearhouse.operators import baskets, cubes, history, loyalty, people, reports, star
+from gearhouse.operators import baskets, cubes, demand, history, loyalty, people, reports, star
 from gearhouse.plans import quality as Q
 from gearhouse.plans import silver as S
 from gearhouse.plans import warehouse as W
 from gearhouse.plans.answers import write_answers
 from gearhouse.plans.increments import StoredSales
 from gearhouse.plans.merge import CurrentSalesTable
+from gearhouse.plans.profile import profile_warehouse
 from gearhouse.session import DEFAULT_AS_OF, new_run_dir
 from gearhouse.sources.bronze import load_bronze, status_frame
 from gearhouse.sources.extracts import SALES
@@ -159,6 +160,10 @@ def customer_reorder_scores(spark, source_dir, cutoff: _dt.date = _dt.date(2024,
     return loyalty.customer_reorder_scores(wh.silver.sales, wh.raw.customers, cutoff)
 
 
+def product_demand_forecast(spark, source_dir, cutoff: _dt.date = _dt.date(2024, 10, 1)):
+    return demand.product_demand_forecast(_wh(spark, source_dir).silver.sales, cutoff)
+
+
 def customer_rfm_scores(spark, source_dir):
     return loyalty.customer_rfm_scores(_wh(spark, source_dir).fact)
 
@@ -415,6 +420,13 @@ def warehouse_refresh(spark, source_dir):
     return W.refresh_warehouse(spark, raw, new_run_dir(spark, "warehouse"), DEFAULT_AS_OF)
 
 
+def warehouse_profile(spark, source_dir):
+    """Write the whole warehouse, then describe every column of every table written."""
+    target = new_run_dir(spark, "warehouse")
+    written = W.refresh_warehouse(spark, _wh(spark, source_dir).raw, target, DEFAULT_AS_OF).collect()
+    return profile_warehouse(spark, target, [(r.layer, r.table_name) for r in written])
+
+
 def sales_merge_latest(spark, source_dir):
     """Merge the sales extract into a new current-sales table and return its rows."""
     table = CurrentSalesTable(spark, new_run_dir(spark, "current_sales"))
