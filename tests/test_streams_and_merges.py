@@ -83,3 +83,29 @@ def test_merge_is_the_same_in_any_batching_and_on_replay(spark, data_dir, scratc
     assert rows(at_once.current()) == rows(stepwise.current()) == rows(latest_sales_lines(sales))
     keys = at_once.current().select("sls_ordnum", F.trim("sls_prdkey"))
     assert keys.count() == keys.distinct().count()
+
+
+def test_small_extract_leaves_other_buckets_as_they_were(spark, data_dir, scratch):
+    sales = read_parquet_extract(spark, os.path.join(data_dir, "sf0.001"), SALES)
+    table = CurrentSalesTable(spark, os.path.join(scratch, f"m3-{uuid.uuid4().hex[:8]}"), bucket_rows=1000)
+    table.merge(sales)
+    before = {b.bucket: b.location for b in table.buckets()}
+    one = sales.filter("sls_prdkey is not null and sls_ordnum is not null").limit(1).withColumn("sls_sales", F.lit(-77)).withColumn(
+        "extract_time", F.lit("2030-01-01").cast("timestamp"))
+    rows_then = table.current().count()
+    assert len(before) > 8 and table.merge(one) == rows_then
+    after = {b.bucket: b.location for b in table.buckets()}
+    assert sum(after[b] != before[b] for b in before) == 1 and after.keys() == before.keys()
+    assert rows(table.current()) == rows(latest_sales_lines(sales.unionByName(one)))
+
+
+def test_table_gets_more_buckets_as_it_grows(spark, data_dir, scratch):
+    sales = read_parquet_extract(spark, os.path.join(data_dir, "odd"), SALES)
+    table = CurrentSalesTable(spark, os.path.join(scratch, f"m4-{uuid.uuid4().hex[:8]}"), bucket_rows=20_000)
+    assert table.current() is None and table.merge(sales.limit(0)) == 0 and table.current().count() == 0
+    sizes = []
+    for part in range(3):
+        table.merge(sales.filter(F.pmod(F.xxhash64("sls_ordnum"), F.lit(3)) <= part))
+        sizes.append(table.buckets()[0].buckets)
+    assert sizes == sorted(sizes) and sizes[0] < sizes[-1]
+    assert rows(table.current()) == rows(latest_sales_lines(sales))
