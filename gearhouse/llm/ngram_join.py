@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearhouse.llm.components import connected_components
+from gearhouse.llm.hotkeys import lookup
 from gearhouse.llm.staging import narrowed, stage
 from gearhouse.llm.wordhash import blocks, mix, shingles
 
@@ -276,7 +277,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75, size: int = 5)
     least = linked.groupBy("root").agg(F.min("least").alias("component_id"))
     of_node = own.join(linked.join(least, "root").select("node", "component_id"), "node", "left")
     of_node = of_node.select("node", F.coalesce("component_id", "least").alias("component_id"))
-    return rows.join(of_node, "node", "left").select(
+    # Very many documents may have the same text, or none.
+    found = lookup(rows.filter("node IS NOT NULL"), stage(of_node, "components"), ["node"])
+    return found.unionByName(rows.filter("node IS NULL").withColumn("component_id", F.col("doc_id"))).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gearhouse.llm.hotkeys import HOT_PART, lookup
 from gearhouse.llm.staging import stage
 
 SHARDS, ROUNDS = 40, 3
@@ -31,7 +32,7 @@ def _draw(*parts: Column | str) -> Column:
 
 
 def _propagate(linked: DataFrame, quota: int, shards: int, step: int, last: bool) -> DataFrame:
-    """One round: ``linked`` (link, doc_id, shard and other columns) with new shards."""
+    """One round: ``linked`` (link, group_size, doc_id, shard and other columns) with new shards."""
     tallies = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows"))
     tallies = stage(tallies, "tallies")
     loads = {r["shard"]: r["rows"] for r in tallies.groupBy("shard").agg(F.sum("rows").alias("rows")).collect()}
@@ -53,10 +54,15 @@ def _propagate(linked: DataFrame, quota: int, shards: int, step: int, last: bool
         F.sort_array(F.collect_list(F.when(F.col("held") < F.col("all"), F.col("shard")))).alias("several"))
     whole = F.col("all") <= quota
     stays = F.col("fits") | (F.col("all") > max(rooms))
-    targets = ranked.select("link", whole.alias("whole"), F.when(~whole, F.col("several")).when(
+    targets = ranked.select("link", "all", whole.alias("whole"), F.when(~whole, F.col("several")).when(
         stays, F.array("own")).otherwise(F.array(other)).alias("targets"))
     pick = (F.floor(_draw("link", "doc_id", F.lit(step)) * F.size("targets")) + 1).cast("int")
-    wanting = stage(linked.join(targets, "link").withColumn("target", F.when(
+    # The rows of a text with very many copies stay where they are; there are few such texts.
+    least_hot = quota * shards // HOT_PART + 1
+    few, hot = F.broadcast(targets.filter(F.col("all") >= least_hot).drop("all")), F.col("group_size") >= least_hot
+    wanting = linked.filter(hot).join(few, "link").unionByName(
+        linked.filter(~hot).join(targets.filter(F.col("all") < least_hot).drop("all"), "link"))
+    wanting = stage(wanting.withColumn("target", F.when(
         F.array_contains("targets", F.col("shard")), F.col("shard")).otherwise(
         F.element_at("targets", pick))).drop("targets"), "movers")
     movers = wanting.filter("target <> shard").groupBy("target").agg(F.count(F.lit(1)).alias("movers"))
@@ -120,7 +126,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS,
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("link"), *keep)
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")), "documents")
     groups = rows.groupBy("link").agg(F.count(F.lit(1)).alias("group_size"))
-    rows = stage(rows.join(groups, "link"), "grouped")
+    rows = stage(lookup(rows, stage(groups, "groups"), ["link"]), "grouped")
     linked, quota = rows.filter("group_size > 1"), rows.count() // shards
     for step in range(1, rounds + 1):
         linked = _propagate(linked, quota, shards, step, step == rounds)
