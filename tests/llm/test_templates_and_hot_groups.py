@@ -47,7 +47,7 @@ def test_long_licence_is_found_wherever_it_stands(spark):
     draw = random.Random(4)
     licence = [f"clause{draw.randrange(700)}" for _ in range(1000)]
     reworded = [w if draw.random() < 0.88 else "other" for w in licence]
-    cut = licence[:450]  # has 65 % of the different words or less, like every second word
+    cut = licence[:450]  # like every second word, this has less than 70 % of the different words
     texts = {k: ["before"] * (k * 397) + reworded + ["after"] * 50 for k in range(8)} | {8: cut, 9: licence[::2] * 3}
     docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()] + [(10, None), (11, "MIT License")], SCHEMA)
     found = {r.doc_id: (r.labels, r.base_labels) for r in licenses.scan_licenses(docs, {" ".join(licence).upper(): "long"}).collect()}
