@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gearhouse.plans import warehouse as W
-from gearhouse.session import warehouse_root
+from gearhouse.session import new_run_dir, warehouse_root
 from gearhouse.sources import bronze as B
 from gearhouse.sources.extracts import (
     CATEGORIES, CUSTOMERS, SALES, SOURCE_NAMES, conform_schema, read_csv_source, read_parquet_extracts,
@@ -145,9 +145,20 @@ def test_csv_records_that_span_lines(spark, scratch):
 def test_default_warehouse_is_refused_on_a_cluster(master, folder, accepted):
     settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/{folder}"}
     session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
-                              sparkContext=SimpleNamespace(master=master))
+                              sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     if accepted:
         assert warehouse_root(session).endswith(folder)
     else:
         with pytest.raises(RuntimeError):
             warehouse_root(session)
+
+
+@pytest.mark.parametrize("configured", [True, False])
+def test_cluster_without_a_warehouse_folder_writes_to_the_checkpoint_folder(configured):
+    settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"}
+    if configured:
+        settings["spark.checkpoint.dir"] = "file:/shared/"
+    session = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
+        sparkContext=SimpleNamespace(master="spark://main:7077", getCheckpointDir=lambda: "file:/shared"))
+    assert new_run_dir(session, "bronze").startswith("file:/shared/gearhouse-warehouse/gearhouse/bronze/")
