@@ -31,3 +31,16 @@ def test_a_product_s_orders_and_customers_are_counted_apart(spark):
         (1, 3, 3, 5, 41), (2, 1, 1, 1, 5), (3, 0, 0, 0, 0)])
     # No line is copied for each of the counts.
     assert "Expand" not in logical_plan(found)
+
+
+def test_the_cube_sends_groups_and_not_bitmaps(spark):
+    products = spark.createDataFrame([(1, "X"), (2, "Y")], "product_key bigint, product_category string")
+    customers = spark.createDataFrame([(1, "France"), (2, None), (3, "France")], "customer_key bigint, country string")
+    found = cubes.sales_cube(sales(spark), customers, products)
+    assert "bitmap" not in logical_plan(found)
+    measures = ("sales", "orders", "customers")
+    assert rows(found.filter("all_categories and all_countries and all_years"), *measures) == [(53, 4, 3)]
+    assert rows(found.filter("all_categories and all_countries and not all_years"), "year", *measures) == ordered([
+        (2023, 10, 1, 1), (2024, 36, 3, 3), (None, 7, 1, 0)])
+    assert rows(found.filter("all_categories and all_years and not all_countries"), "country", *measures) == ordered([
+        ("France", 36, 1, 2), (None, 17, 3, 1)])
