@@ -57,8 +57,11 @@ def _ordering(lines: DataFrame, start: Column, end: Column) -> DataFrame:
 
 def order_history(lines: DataFrame, until: Column) -> DataFrame:
     """One row per customer with lines known on the day ``until``: customer_id, orders_before and
-    the inputs of the score, none of which looks past that day."""
-    orders = _known(lines, until).groupBy(F.col("sls_custid").alias("customer_id"), "sls_ordnum").agg(
+    the inputs of the score, none of which looks past that day.
+
+    Lines are dealt out by customer and order, so that an account with very many orders is spread over
+    all tasks, and no task holds the orders of more lines than it was dealt."""
+    orders = _known(lines, until).repartition("sls_custid", "sls_ordnum").groupBy(F.col("sls_custid").alias("customer_id"), "sls_ordnum").agg(
         F.min("sls_orderdate").alias("first"), F.max("sls_orderdate").alias("last"))
     ago = F.date_diff(until, F.col("last"))
     rows = orders.groupBy("customer_id").agg(
@@ -78,8 +81,8 @@ def customer_reorder_scores(sales: DataFrame, customers: DataFrame, cutoff: _dt.
     ordered by the cutoff. It is then applied to what is known at the cutoff. ``sales`` are cleansed
     lines and ``customers`` the raw customer extract; lines of customers it doesn't name are ignored.
     """
-    ids = customers.select(F.col("cust_id").alias("sls_custid")).distinct()
-    lines = sales.select("sls_custid", "sls_ordnum", "sls_orderdate", "extract_time").join(ids, "sls_custid", "left_semi")
+    ids = customers.select(F.col("cust_id").alias("customer_id")).distinct()
+    lines = sales.select("sls_custid", "sls_ordnum", "sls_orderdate", "extract_time")
     now, before = _day(cutoff), _day(cutoff, -AHEAD)
     zero = F.coalesce("reorders", F.lit(0.0))
 
@@ -88,9 +91,12 @@ def customer_reorder_scores(sales: DataFrame, customers: DataFrame, cutoff: _dt.
         spread = rows.select("*", *[F.col("inputs")[k].alias(f"input_{k}") for k in range(width)])
         return VectorAssembler(inputCols=[f"input_{k}" for k in range(width)], outputCol="features").transform(spread)
 
-    past = order_history(lines, before).join(_ordering(_known(lines, now), before, now), "customer_id", "left")
-    past = as_vector(past.withColumn("label", zero)).select("features", "label")
-    known = as_vector(order_history(lines, now))
+    def history(until: Column) -> DataFrame:
+        return order_history(lines, until).join(ids, "customer_id", "left_semi")
+
+    past = history(before).join(_ordering(_known(lines, now), before, now), "customer_id", "left")
+    past = as_vector(written_once(past.withColumn("label", zero), "past-orders")).select("features", "label")
+    known = as_vector(history(now))
     if past.isEmpty():
         scored = known.withColumn("score", F.lit(0.0))
     else:

@@ -44,3 +44,12 @@ def test_the_cube_sends_groups_and_not_bitmaps(spark):
         (2023, 10, 1, 1), (2024, 36, 3, 3), (None, 7, 1, 0)])
     assert rows(found.filter("all_categories and all_years and not all_countries"), "country", *measures) == ordered([
         ("France", 36, 1, 2), (None, 17, 3, 1)])
+
+
+def test_orders_are_dealt_out_by_customer_and_order(spark):
+    day = dt.datetime(2024, 1, 1)
+    lines = spark.createDataFrame([(1, f"O{k}", day.date(), day) for k in range(5)],
+                                  "sls_custid bigint, sls_ordnum string, sls_orderdate date, extract_time timestamp")
+    history = loyalty.order_history(lines, F.lit(dt.date(2024, 2, 1)))
+    assert rows(history, "customer_id", "orders_before") == [(1, 5)]
+    assert "RepartitionByExpression [sls_custid" in logical_plan(history)
