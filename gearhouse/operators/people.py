@@ -20,9 +20,10 @@ def similar_names(names: DataFrame) -> DataFrame:
     """(a, b) of all rows of ``names`` (id, birth, name), different in name, that share a birth date
     and lie at most ``EDITS`` edits apart.
 
-    If a name is cut into one piece more than there are edits, one piece stays whole in the other name,
-    moved by as many places as there are edits at most. So names are joined by birth date, length,
-    and piece, which compares a name with few others, however many people share a birth date.
+    If a name is cut into one piece more than there are edits, one piece stays whole in the other name. If
+    it is piece k, it has moved by k places at most, counted from the start, and by as many places as there
+    are pieces behind it, counted from the end. So names are joined by birth date, length, and piece, which
+    compares a name with few others, however many people share a birth date.
     """
     length = F.length("name")
     numbers = F.array(*map(F.lit, range(EDITS + 1)))
@@ -31,18 +32,22 @@ def similar_names(names: DataFrame) -> DataFrame:
     def piece(k: Column, size: Column, start: Column) -> Column:
         return F.substring("name", start + 1, _cut(size, k + 1) - _cut(size, k))
 
-    pieces = rows.select("id", "name", "birth", "length", F.explode(F.transform(numbers, lambda k: F.struct(
-        k.alias("k"), piece(k, F.col("length"), _cut(F.col("length"), k)).alias("piece")))).alias("p")).select(
-        F.col("id").alias("a"), F.col("name").alias("a_name"), "birth", "length", "p.*")
+    def key(size: Column, k: Column, start: Column) -> Column:
+        # A hash is shorter than what it stands for; names that share one by chance are compared in vain.
+        return F.xxhash64(size, k, piece(k, size, start)).alias("key")
+
+    pieces = rows.select(F.col("id").alias("a"), F.col("name").alias("a_name"), "birth", F.explode(
+        F.transform(numbers, lambda k: key(F.col("length"), k, _cut(F.col("length"), k)))).alias("key"))
     sizes = F.sequence(F.greatest(F.col("length") - EDITS, F.lit(1)), F.col("length"))
     # A shorter or equally long name is looked for in the longer one.
-    tried = rows.select("id", "name", "birth", F.explode(sizes).alias("size")).select(
-        "*", F.explode(numbers).alias("k")).select("*", F.explode(F.sequence(F.lit(-EDITS), F.lit(EDITS))).alias("moved"))
+    tried = rows.select("*", F.explode(sizes).alias("size")).select("*", F.explode(numbers).alias("k"))
+    longer, behind = F.col("length") - F.col("size"), EDITS - F.col("k")
+    moved = F.sequence(F.greatest(-F.col("k"), longer - behind), F.least(F.col("k"), longer + behind))
     start = _cut(F.col("size"), F.col("k")) + F.col("moved")
-    tried = tried.withColumn("start", start).filter("start >= 0").select(
-        F.col("id").alias("b"), F.col("name").alias("b_name"), "birth", F.col("size").alias("length"), "k",
-        piece(F.col("k"), F.col("size"), F.col("start")).alias("piece")).distinct()
-    pairs = pieces.join(tried, ["birth", "length", "k", "piece"]).filter("a_name <> b_name")
+    tried = tried.select("*", F.explode(moved).alias("moved")).withColumn("start", start).filter("start >= 0").select(
+        F.col("id").alias("b"), F.col("name").alias("b_name"), "birth", key(F.col("size"), F.col("k"), F.col("start")))
+    # Spark takes these rows for as few as the names and would send them to every task.
+    pairs = pieces.hint("merge").join(tried, ["birth", "key"]).filter("a_name <> b_name")
     return pairs.filter(F.levenshtein("a_name", "b_name", EDITS) >= 0).select("a", "b").distinct()
 
 

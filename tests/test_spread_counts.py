@@ -53,3 +53,10 @@ def test_orders_are_dealt_out_by_customer_and_order(spark):
     history = loyalty.order_history(lines, F.lit(dt.date(2024, 2, 1)))
     assert rows(history, "customer_id", "orders_before") == [(1, 5)]
     assert "RepartitionByExpression [sls_custid" in logical_plan(history)
+
+
+def test_names_are_looked_up_in_few_places(spark):
+    names = spark.createDataFrame([(1, dt.date(1990, 1, 1), "anna smith")], "id long, birth date, name string")
+    plan = logical_plan(people.similar_names(names))
+    # Only the pairs found are made distinct, not the places tried.
+    assert plan.count("Aggregate [") == 1
