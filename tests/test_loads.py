@@ -141,7 +141,8 @@ def test_csv_records_that_span_lines(spark, scratch):
 
 
 @pytest.mark.parametrize("master, folder, accepted", [
-    ("yarn", "spark-warehouse", False), ("local[2]", "spark-warehouse", True), ("yarn", "shared", True)])
+    ("yarn", "spark-warehouse", False), ("local[2]", "spark-warehouse", True), ("yarn", "shared", True),
+    ("local-cluster[3,2,1024]", "spark-warehouse", True)])
 def test_default_warehouse_is_refused_on_a_cluster(master, folder, accepted):
     settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/{folder}"}
     session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
@@ -162,3 +163,13 @@ def test_cluster_without_a_warehouse_folder_writes_to_the_checkpoint_folder(conf
         conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
         sparkContext=SimpleNamespace(master="spark://main:7077", getCheckpointDir=lambda: "file:/shared"))
     assert new_run_dir(session, "bronze").startswith("file:/shared/gearhouse-warehouse/gearhouse/bronze/")
+
+
+@pytest.mark.parametrize("master", ["local-cluster[3,2,1024]", "spark://main:7077"])
+def test_default_warehouse_is_known_after_the_program_changed_its_folder(master):
+    settings = {"spark.sql.warehouse.dir": "file:/started/here/spark-warehouse", "spark.checkpoint.dir": "file:/shared"}
+    start = SimpleNamespace(getCanonicalPath=lambda: "/started/here/spark-warehouse")
+    jvm = SimpleNamespace(java=SimpleNamespace(io=SimpleNamespace(File=lambda name: start)))
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
+                              sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None, _jvm=jvm))
+    assert warehouse_root(session) == "file:/shared/gearhouse-warehouse"
