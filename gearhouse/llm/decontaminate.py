@@ -97,7 +97,8 @@ def latent_space(spark: SparkSession, words: list[np.ndarray], weights: np.ndarr
     The products with the matrix are sums over its rows, which Spark's tasks compute.
     """
     size, columns = len(weights), min(RANK + OVERSAMPLING, len(words), len(weights))
-    rows = spark.createDataFrame([(x.tolist(),) for x in words], "words array<long>")
+    # from Arrow, as a list of rows would start Python workers of another kind on every executor
+    rows = spark.createDataFrame(pa.table({"words": pa.array([x.tolist() for x in words], pa.list_(pa.int64()))}))
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -231,7 +232,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pieces = items.agg(F.sum(F.ceil(F.size(F.split("text", r"\s+")) / PIECE))).first()[0] or 0
     n_blocks = max(1, -(-pieces // BLOCK_PIECES))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    result = spark.createDataFrame([], _HITS)
+    result = texts.filter("false").mapInArrow(_in_turn([]), _HITS)
     for first in range(0, n_blocks, PASS_BLOCKS):
         rows = items.select("item_id", "text", block.alias("block")).filter(
             F.col("block").between(first, first + PASS_BLOCKS - 1)).orderBy("block", "item_id", "text").collect()

@@ -41,16 +41,17 @@ MARGINS = ("source", "lang", "topic")
 
 
 def _counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(tokens, square roots of hashed word counts scaled to length 1) of each text."""
+    """(tokens, square roots of hashed word counts scaled to length 1) of each text, in single precision."""
     tokens, vectors = [], []
     for _, words in blocks(texts):
         n, word = len(words.first) - 1, (words.hashes >> np.uint64(56)).astype(np.int64)
         found = np.sqrt(np.bincount(words.owner() * TOPIC_WORDS + word, minlength=n * TOPIC_WORDS))
         found = found.reshape(n, -1)
-        vectors.append(found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1))
+        found /= np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1)
+        vectors.append(found.astype(np.float32))
         tokens.append(np.diff(words.first))
     if not tokens:
-        return np.zeros(0, np.int64), np.zeros((0, TOPIC_WORDS))
+        return np.zeros(0, np.int64), np.zeros((0, TOPIC_WORDS), np.float32)
     return np.concatenate(tokens), np.concatenate(vectors)
 
 
@@ -109,7 +110,7 @@ def with_topics(docs: DataFrame) -> DataFrame:
             tokens, found = _counts(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in kept]
-                + [pa.array(tokens, pa.int64()), pa.array([x.tobytes() for x in found.astype(np.float32)], pa.binary())],
+                + [pa.array(tokens, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
                 names=[*kept, "n_tokens", "vector"])
 
     columns = "doc_id long, source string, lang string, text_key long"

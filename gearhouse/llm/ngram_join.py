@@ -40,6 +40,8 @@ ORDERED_SHINGLES = 1 << 17
 SPARE = 8
 #: Inverted-list entries, and shingles of texts, that one task holds at a time.
 LIST_ENTRIES = 1_000_000
+#: List entries that are sorted and packed together while texts are read.
+PACKED_ENTRIES = 1 << 18
 CELL_WEIGHT = 2_000_000
 #: What a text weighs besides its shingles, so that tasks with very short texts stay small.
 TEXT_WEIGHT = 256
@@ -47,6 +49,16 @@ TEXT_WEIGHT = 256
 PROBE_FACTOR = 0.05
 
 
+def _often(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Values that occur more than twice, sorted, and how often. Empties ``found``, so that the values
+    of a batch are held once."""
+    values = np.concatenate(found)
+    found.clear()
+    values.sort()
+    often, times = np.unique(values[2:][values[2:] == values[:-2]], return_counts=True)
+    return often, times + 2
+
+
 def _profile(size: int):
     """(doc_id, text_key, node, n_shingles) for each text; (node, repeats) for shingles that
     occur more than twice in one batch of texts."""
@@ -66,12 +78,9 @@ def _profile(size: int):
                 "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
                 "node": pa.array(node, mask=n == 0), "n_shingles": pa.array(n, pa.int64()),
                 "repeats": pa.nulls(len(n), pa.int64())})
-            found = np.sort(np.concatenate(repeats))
-            at = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1], [True])))
-            often = np.diff(at) > 2
-            found, times = found[at[:-1][often]].view(np.int64), np.diff(at)[often]
+            found, times = _often(repeats)
             empty = pa.nulls(len(found), pa.int64())
-            yield pa.record_batch({"doc_id": empty, "text_key": empty, "node": pa.array(found),
+            yield pa.record_batch({"doc_id": empty, "text_key": empty, "node": pa.array(found.view(np.int64)),
                                    "n_shingles": empty, "repeats": pa.array(times, pa.int64())})
     return run
 
@@ -81,9 +90,22 @@ def _first_shingles(size: int, percent: int, common: np.ndarray, parts: int):
     ``common`` holds frequent shingles, sorted by hash, and their places in the order."""
     keys, places = common
 
+    def packed(hashes: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
+        h, node = np.concatenate(hashes), np.concatenate(nodes)
+        part = (h % np.uint64(parts)).astype(np.int32)
+        order = np.lexsort((node, h, part))
+        h, node, part = h[order], node[order], part[order]
+        new = np.concatenate(([True], (h[1:] != h[:-1]) | (node[1:] != node[:-1])))
+        h, node, part = h[new], node[new], part[new]
+        at = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
+        return pa.record_batch({
+            "part": pa.array(part[at[:-1]]),
+            "hashes": pa.array([h[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
+            "nodes": pa.array([node[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, nodes = [], []
+            hashes, nodes, held = [], [], 0
             for _, words in blocks(batch.column("text")):
                 found, first = shingles(words, size)
                 if not len(found):
@@ -105,19 +127,12 @@ def _first_shingles(size: int, percent: int, common: np.ndarray, parts: int):
                 keep = order[np.arange(len(found)) - first[:-1][owner] < most[owner]]
                 hashes.append(found[keep])
                 nodes.append(node[owner[keep]])
-            if not hashes:
-                continue
-            h, node = np.concatenate(hashes), np.concatenate(nodes)
-            part = (h % np.uint64(parts)).astype(np.int32)
-            order = np.lexsort((node, h, part))
-            h, node, part = h[order], node[order], part[order]
-            new = np.concatenate(([True], (h[1:] != h[:-1]) | (node[1:] != node[:-1])))
-            h, node, part = h[new], node[new], part[new]
-            at = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
-            yield pa.record_batch({
-                "part": pa.array(part[at[:-1]]),
-                "hashes": pa.array([h[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
-                "nodes": pa.array([node[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
+                held += len(keep)
+                if held >= PACKED_ENTRIES:
+                    yield packed(hashes, nodes)
+                    hashes, nodes, held = [], [], 0
+            if hashes:
+                yield packed(hashes, nodes)
     return run
 
 
@@ -163,14 +178,18 @@ def t_occurrence_links(found: np.ndarray, first: np.ndarray, percent: int) -> li
     The sets are searched one by one against the inverted lists of all others.
     """
     n, sizes = len(first) - 1, np.diff(first)
-    owner = np.repeat(np.arange(n), sizes)
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
     order = np.argsort(found, kind="stable")
     members, values = owner[order], found[order]
     starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1], [True])))
+    del values
     lengths = np.diff(starts)
+    places = np.repeat(np.arange(len(lengths)), lengths)
     list_of = np.empty(len(found), np.int64)
-    list_of[order] = np.repeat(np.arange(len(lengths)), lengths)
-    places = np.repeat(np.arange(len(lengths)), lengths) * n + members
+    list_of[order] = places
+    del order
+    places *= n
+    places += members
     shared = np.bincount(owner, lengths[list_of] > 1, n)
     root, links = np.arange(n), []
     for i in np.flatnonzero((shared * 100 >= sizes * percent) & (sizes > 0)):

@@ -7,6 +7,7 @@ at exactly zero, so the model is small enough to go to every task.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,12 +81,23 @@ def fit_ftrl(rows: list[tuple[int, np.ndarray]]) -> np.ndarray:
     return weights(z, n)
 
 
+def _feature_arrays(packed: pa.Array) -> list[np.ndarray]:
+    """The features of each row, without a copy."""
+    packed = packed.cast(pa.large_binary())
+    _, offsets, data = packed.buffers()
+    ends = np.frombuffer(offsets, np.int64)[packed.offset:packed.offset + len(packed) + 1] // 4
+    features = np.frombuffer(data, np.int32, ends[-1]) if ends[-1] else np.zeros(0, np.int32)
+    return [features[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = [x for batch in batches for x in zip(
         batch.column("doc_id").to_pylist(), batch.column("label").to_pylist(),
-        batch.column("features").to_pylist())]
-    rows.sort(key=lambda x: (hash(x[0]) * 2654435761 % (1 << 32), x[0], x[1], x[2]))
-    weights = fit_ftrl([(label, np.frombuffer(x, np.int32)) for _, label, x in rows])
+        _feature_arrays(batch.column("features")))]
+    times = Counter(doc_id for doc_id, _, _ in rows)
+    rows.sort(key=lambda x: (hash(x[0]) * 2654435761 % (1 << 32), x[0], x[1],
+                             x[2].tobytes() if times[x[0]] > 1 else b""))
+    weights = fit_ftrl([(label, x) for _, label, x in rows])
     used = np.flatnonzero(weights)
     yield pa.record_batch({"feature": used, "weight": weights[used]})
 
